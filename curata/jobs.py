@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from curata import tables
+from curata import catalog as catalog_ops
+from curata import sinks, tables
 from curata.operators import analytics, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
 from curata.operators.route import ROUTE, route_column
+from curata.plans import job
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
-from curata.schema import AREA, AREA_FLAG, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
+from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
+from curata.session import fresh_dir
 from curata.sources import headers, listing as listing_ops, records as record_ops, reports
 
 
@@ -235,3 +239,110 @@ def qa_sample_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.qa_sample(_records(spark, tables_dir), 0.01)
 
 
+
+
+# --- writing, catalog and reruns ------------------------------------------------------------
+
+
+def output_size_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned Parquet files per route from its curated row count (1 KB per row, 128 MB per
+    file)."""
+    return sinks.plan_files(curate(_records(spark, tables_dir)))
+
+
+def sized_parquet_write(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """Write the curated routes as Snappy Parquet in a fresh output folder; return the rows
+    read back, labelled with their route."""
+    root = fresh_dir(spark, "sized-write")
+    sinks.write_outputs(curate(_records(spark, tables_dir)), root, mode)
+    return sinks.read_outputs(spark, root)
+
+
+def partitioned_write_by_area(spark: SparkSession, tables_dir: str, database: str = "certs_by_area") -> DataFrame:
+    """Write the curated routes partitioned by area code, register them with their
+    partitions, and count the rows per route and partition as read back."""
+    root = fresh_dir(spark, "by-area")
+    sinks.write_partitioned(curate(_records(spark, tables_dir)), root)
+    schemas = catalog_ops.output_tables(("flats", "houses"))
+    # Partition columns come last in a partitioned table's schema.
+    moved = {
+        t: T.StructType([f for f in s.fields if f.name != ADMIN_AREA] + [s[ADMIN_AREA]]) for t, s in schemas.items()
+    }
+    catalog_ops.apply_changes(
+        spark, database, {t: f"{root}/{t}" for t in moved}, moved, {t: (ADMIN_AREA,) for t in moved}
+    )
+    stored = sinks.read_outputs(spark, root, schema=moved["flats"])
+    return stored.groupBy(ROUTE, ADMIN_AREA).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _plan_summary(result) -> DataFrame:
+    return result.summary.select(
+        ROUTE, "rows_written", F.greatest(F.lit(1), F.floor(F.col("rows_written") / 131072)).cast("int").alias("files_planned")
+    )
+
+
+def curate_bucket_to_tables(
+    spark: SparkSession, tables_dir: str, bucket: str | None = None, job_name: str | None = None
+) -> DataFrame:
+    """The on-demand job with the strict header check: fails, writing nothing, when any
+    readable object's header differs from the first object's; otherwise appends the routes and
+    syncs the catalog.  Returns rows written and files planned per route."""
+    root = bucket or fresh_dir(spark, job_name or "curation")
+    result = job.run_curation(
+        spark, tables.listing(spark, tables_dir), _records(spark, tables_dir), f"{root}/output",
+        header_policy="strict", catalog_columns=tables.catalog(spark, tables_dir), database="certs_curated",
+    )
+    return _plan_summary(result)
+
+
+def curate_bucket_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job at scale: objects with an unexpected header are quarantined and reported, the
+    rest is curated, appended and registered."""
+    root = fresh_dir(spark, "curation-quarantine")
+    listing = tables.listing(spark, tables_dir)
+    result = job.run_curation(
+        spark, listing, _records(spark, tables_dir), f"{root}/output", header_policy="quarantine",
+        catalog_columns=tables.catalog(spark, tables_dir), database="certs_curated", report_root=f"{root}/reports",
+    )
+    checked = headers.header_check(listing).agg(
+        F.count(F.when(F.col("passes"), 1)).alias("objects_passed"),
+        F.count(F.when(~F.col("passes"), 1)).alias("objects_quarantined"),
+    )
+    return _plan_summary(result).select(
+        "*",
+        checked.select("objects_passed").scalar().alias("objects_passed"),
+        checked.select("objects_quarantined").scalar().alias("objects_quarantined"),
+    )
+
+
+def crawl_output_catalog(spark: SparkSession, tables_dir: str, database: str = "certs_curated") -> DataFrame:
+    """After writing the routes, compare the catalog with the written schemas, register the
+    tables and report each column's change."""
+    root = fresh_dir(spark, "crawl")
+    sinks.write_outputs(curate(_records(spark, tables_dir)), f"{root}/output")
+    written = catalog_ops.output_tables(("flats", "houses"))
+    report = catalog_ops.change_report(
+        tables.catalog(spark, tables_dir), written, tables.listing(spark, tables_dir), database
+    )
+    catalog_ops.log_missing(report)
+    catalog_ops.apply_changes(spark, database, {t: f"{root}/output/{t}" for t in written}, written)
+    return report
+
+
+def _repeat_runs(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    root = fresh_dir(spark, f"repeat-{mode}")
+    listing = tables.listing(spark, tables_dir)
+    rows = _records(spark, tables_dir)
+    for _ in range(2):
+        job.run_curation(spark, listing, rows, f"{root}/output", mode=mode, header_policy="quarantine")
+    return sinks.read_outputs(spark, f"{root}/output")
+
+
+def repeat_run_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs in append mode into one output: every curated row is stored twice."""
+    return _repeat_runs(spark, tables_dir, "append")
+
+
+def repeat_run_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs in overwrite mode into one output: the stored rows are one run's rows."""
+    return _repeat_runs(spark, tables_dir, "overwrite")
