@@ -18,7 +18,7 @@ from curata.operators import analytics, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
 from curata.operators.route import ROUTE, route_column
-from curata.plans import job
+from curata.plans import incremental, job
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
 from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
 from curata.session import fresh_dir
@@ -346,3 +346,31 @@ def repeat_run_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_run_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two runs in overwrite mode into one output: the stored rows are one run's rows."""
     return _repeat_runs(spark, tables_dir, "overwrite")
+
+
+def incremental_clean_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate only the objects uploaded since the last successful run, append their routes to
+    their batch folder and record the run; returns this run's curated rows."""
+    root = fresh_dir(spark, "incremental")
+    return incremental.incremental_run(
+        spark, tables.listing(spark, tables_dir), _records(spark, tables_dir), tables.runs(spark, tables_dir),
+        f"{root}/output", f"{root}/run_log",
+    )
+
+
+def merge_rerun_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert by object: merge the batch of objects uploaded up to the last success, then the
+    batch of all objects, then that batch again; the target ends equal to one curation of all
+    objects."""
+    root = fresh_dir(spark, "merge")
+    table = f"{root.rsplit('/', 1)[-1].replace('-', '_')}.curated"
+    listing = tables.listing(spark, tables_dir)
+    rows = _records(spark, tables_dir)
+    since = incremental.restart_point(tables.runs(spark, tables_dir))
+    readable = listing_ops.readable_csv_objects(listing)
+    early = readable if since is None else readable.filter(F.col("last_modified") <= F.lit(since).cast("timestamp_ntz"))
+    batches = [early.select(SOURCE_COLUMN), readable.select(SOURCE_COLUMN), readable.select(SOURCE_COLUMN)]
+    for i, objects in enumerate(batches):
+        batch = curate(rows.join(objects, SOURCE_COLUMN, "left_semi"))
+        incremental.merge_by_source(spark, table, batch, objects, f"{root}/v{i:04d}")
+    return spark.table(table)
