@@ -12,10 +12,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.session import cut_lineage
+
 log = logging.getLogger(__name__)
 
 
@@ -70,9 +71,10 @@ def upsert_batch(
     key_columns: Sequence[str],
     version_path: str,
 ) -> None:
-    """Upsert ``rows`` into ``table`` by ``key_columns``: each key's row replaces the old one."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_keys(spark, table, rows, rows.select(*key_columns), key_columns, version_path)
-    finally:
-        rows.unpersist()
+    """Upsert ``rows`` into ``table`` by ``key_columns``: each key's row replaces the old one.
+
+    The rows are checkpointed to the shared work folder first: they feed both the key set and
+    the insert, and a streaming micro-batch must not be recomputed from its source.
+    """
+    rows = cut_lineage(rows)
+    replace_keys(spark, table, rows, rows.select(*key_columns), key_columns, version_path)
