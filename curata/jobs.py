@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from curata import catalog as catalog_ops
 from curata import sinks, tables
-from curata.operators import analytics, latest, profiles, runs
+from curata.operators import analytics, clusters, impute, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
 from curata.operators.route import ROUTE, route_column
@@ -374,3 +374,20 @@ def merge_rerun_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch = curate(rows.join(objects, SOURCE_COLUMN, "left_semi"))
         incremental.merge_by_source(spark, table, batch, objects, f"{root}/v{i:04d}")
     return spark.table(table)
+
+
+def uprn_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of records linked by property reference or by address and postcode."""
+    return clusters.address_clusters(_records(spark, tables_dir))
+
+
+def impute_property_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A predicted property type for every record, from a model trained on the labelled ones."""
+    rows = _records(spark, tables_dir)
+    return impute.predict_property_type(impute.fit_property_type(rows), rows)
+
+
+def impute_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated floor area for every record whose area is missing or unreadable."""
+    rows = _records(spark, tables_dir)
+    return impute.predict_floor_area(impute.fit_floor_area(rows), rows)
