@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from curata import catalog as catalog_ops
 from curata import sinks, tables
+from curata.sinks import adaptive
 from curata.operators import analytics, clusters, impute, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
@@ -391,3 +392,11 @@ def impute_floor_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimated floor area for every record whose area is missing or unreadable."""
     rows = _records(spark, tables_dir)
     return impute.predict_floor_area(impute.fit_floor_area(rows), rows)
+
+
+def adaptive_output_file_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the curated routes with file counts planned from measured bytes per row; report
+    the measured sizes and the files written per route."""
+    root = fresh_dir(spark, "adaptive")
+    report = adaptive.write_adaptive(curate(_records(spark, tables_dir)), f"{root}/output")
+    return spark.createDataFrame(report, adaptive.REPORT_SCHEMA)
