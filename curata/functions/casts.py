@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 # Characters trimmed from both ends before a cast: ASCII control characters, space and DEL.
 _TRIMMED = r"[\x00-\x20\x7F]"
 
-# A decimal number with optional sign, fraction and exponent, optionally ending in f, F, d or D.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
-# Not-a-number and infinities, any case, optional sign.
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+# A decimal number with optional sign, fraction and exponent, optionally ending in f, F, d or D;
+# or not-a-number and infinities in any case, with optional sign.
+NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?|(?i:nan|inf|infinity))$"
 # An integer flag: sign, digits and an optional point with digits, or a point and digits.
 FLAG_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -36,7 +35,7 @@ def lenient_float(col: Column | str) -> Column:
     """
     t = trim_controls(col)
     return (
-        F.when(t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_PATTERN), t.try_cast("float"))
+        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("float"))
         .otherwise(F.lit(None).cast("float"))
     )
 

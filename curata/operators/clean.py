@@ -57,7 +57,8 @@ def at_least(df: DataFrame, column: str = AREA, minimum: float = 80.0) -> DataFr
     if isinstance(dtype, T.StringType):
         df = df.withColumn(column, value)
         value = F.col(column)
-    return df.filter((value >= F.lit(minimum)) | F.isnan(value))
+    # Spark orders NaN above every number, so NaN passes ``>=`` like positive infinity.
+    return df.filter(value >= F.lit(minimum))
 
 
 def non_empty_sources(df: DataFrame, source: str = SOURCE_COLUMN) -> DataFrame:

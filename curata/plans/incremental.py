@@ -20,6 +20,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from curata.operators.route import ROUTE
@@ -136,12 +137,19 @@ def incremental_run(
 
 
 def stored_batch(spark: SparkSession, output_root: str, tag: str, routes, schema) -> DataFrame:
-    """The rows stored for one batch tag, labelled with their route."""
-    frames = [
-        spark.read.schema(schema).option("basePath", f"{output_root}/{r}").parquet(f"{output_root}/{r}/{BATCH}={tag}")
-        .select(F.lit(r).alias(ROUTE), *schema.fieldNames())
-        for r in routes
-    ]
+    """The rows stored for one batch tag, labelled with their route.
+
+    Each route folder is read with a filter on its batch column, which prunes the other batch
+    folders; a batch that stored no rows for a route (no folder) contributes nothing.
+    """
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    frames = []
+    for r in routes:
+        try:
+            stored = spark.read.schema(with_batch).parquet(f"{output_root}/{r}")
+        except AnalysisException:
+            stored = spark.createDataFrame([], with_batch)
+        frames.append(stored.filter(F.col(BATCH) == tag).select(F.lit(r).alias(ROUTE), *schema.fieldNames()))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
