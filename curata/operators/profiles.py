@@ -208,30 +208,36 @@ def rejected_rows(records: DataFrame) -> DataFrame:
     """Every record the curation drops, with the first rule that drops it.
 
     Reasons in order: missing_required, area_unparseable, below_threshold, duplicate_in_object,
-    unrouted_type.  Records that pass the filters are ranked within (object, uprn) by position
-    with the same window the curation uses; the rest is column logic, so the report costs one
-    shuffle.
+    unrouted_type.  The first line of each (object, uprn) group among the large records is a
+    ``min(row_no)`` aggregation, combined on each task before the shuffle, so a group holding a
+    large share of the rows never lands whole on one task; it is joined back null-safely on the
+    group key (one row per group on that side, which adaptive execution splits if skewed).
     """
     area = lenient_float(AREA)
     present = is_present(AREA) & is_present(AREA_FLAG)
-    large = present & area.isNotNull() & ((area >= 80) | F.isnan(area))
-    w = Window.partitionBy(SOURCE_COLUMN, UPRN).orderBy(POSITION_COLUMN)
     flagged = records.select(
         SOURCE_COLUMN, POSITION_COLUMN, UPRN, PROPERTY_TYPE,
-        present.alias("_present"), area.isNotNull().alias("_parsed"), large.alias("_large"),
+        present.alias("_present"), area.alias("_area"),
     )
-    ranked = flagged.filter("_large").withColumn("_rank", F.row_number().over(w))
-    small = flagged.filter(~F.col("_large")).select(
+    large_test = F.col("_present") & (F.col("_area") >= 80)
+    small = flagged.filter(~F.coalesce(large_test, F.lit(False))).select(
         SOURCE_COLUMN, POSITION_COLUMN,
         F.when(~F.col("_present"), "missing_required")
-        .when(~F.col("_parsed"), "area_unparseable")
+        .when(F.col("_area").isNull(), "area_unparseable")
         .otherwise("below_threshold")
         .alias("reason"),
     )
-    dup = ranked.select(
-        SOURCE_COLUMN, POSITION_COLUMN,
-        F.when(F.col("_rank") > 1, "duplicate_in_object")
-        .when(route_column(PROPERTY_TYPE).isNull(), "unrouted_type")
+    large = flagged.filter(large_test)
+    firsts = large.groupBy(SOURCE_COLUMN, UPRN).agg(F.min(POSITION_COLUMN).alias("_first"))
+    joined = large.alias("l").join(
+        firsts.alias("f"),
+        (F.col(f"l.{SOURCE_COLUMN}") == F.col(f"f.{SOURCE_COLUMN}")) & F.col(f"l.{UPRN}").eqNullSafe(F.col(f"f.{UPRN}")),
+    )
+    dup = joined.select(
+        F.col(f"l.{SOURCE_COLUMN}").alias(SOURCE_COLUMN),
+        F.col(f"l.{POSITION_COLUMN}").alias(POSITION_COLUMN),
+        F.when(F.col(f"l.{POSITION_COLUMN}") > F.col("_first"), "duplicate_in_object")
+        .when(route_column(f"l.{PROPERTY_TYPE}").isNull(), "unrouted_type")
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
     return small.unionByName(dup)
