@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends before a cast: ASCII control characters, space and DEL.
-_TRIMMED = r"[\x00-\x20\x7F]"
+TRIMMED_CHARS = "".join(chr(i) for i in range(0x21)) + chr(0x7F)
 
 # A decimal number with optional sign, fraction and exponent, optionally ending in f, F, d or D;
 # or not-a-number and infinities in any case, with optional sign.
@@ -24,7 +24,7 @@ FLAG_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def trim_controls(col: Column | str) -> Column:
     """Remove white space and control characters from both ends of a text column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, rf"^{_TRIMMED}+|{_TRIMMED}+$", "")
+    return F.trim(c, F.lit(TRIMMED_CHARS))
 
 
 def lenient_float(col: Column | str) -> Column:
@@ -47,10 +47,9 @@ def lenient_int(col: Column | str) -> Column:
     range give null.
     """
     t = trim_controls(col)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
-    digits = F.regexp_replace(whole, r"^[+-]", "")
+    whole = F.substring_index(t, ".", 1)
     return (
         F.when(~t.rlike(FLAG_PATTERN), F.lit(None).cast("int"))
-        .when(digits == "", F.lit(0))
+        .when(whole.isin("", "+", "-"), F.lit(0))
         .otherwise(whole.try_cast("int"))
     )

@@ -16,17 +16,12 @@ def parse_lodged(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        # The layout test has fixed every field's position and digits.
+        return F.substring(c, start, length).cast("int")
 
-    iso = F.try_make_timestamp_ntz(
-        part(ISO_LAYOUT, 1), part(ISO_LAYOUT, 2), part(ISO_LAYOUT, 3),
-        part(ISO_LAYOUT, 4), part(ISO_LAYOUT, 5), part(ISO_LAYOUT, 6),
-    )
-    day_first = F.try_make_timestamp_ntz(
-        part(DAY_FIRST_LAYOUT, 3), part(DAY_FIRST_LAYOUT, 2), part(DAY_FIRST_LAYOUT, 1),
-        part(DAY_FIRST_LAYOUT, 4), part(DAY_FIRST_LAYOUT, 5), F.lit(0),
-    )
+    iso = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    day_first = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0))
     return (
         F.when(c.rlike(ISO_LAYOUT), iso)
         .when(c.rlike(DAY_FIRST_LAYOUT), day_first)
