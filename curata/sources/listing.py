@@ -19,7 +19,7 @@ def list_directory(spark: SparkSession, root: str) -> DataFrame:
 
     The listing runs as a Spark job; only file metadata is selected, so no content is read.  A
     missing root raises instead of looking like an empty bucket.  Spark's file listing skips
-    names starting with '_' or '.'.
+    empty files and names starting with '_' or '.'.
     """
     base = root.rstrip("/")
     files = (
@@ -42,6 +42,48 @@ def _literal(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in text)
 
 
+def key_from_file_path(path, root: str):
+    """Object key (path relative to ``root``) of a URL-encoded ``_metadata.file_path``."""
+    base = root.rstrip("/").split("://", 1)[-1].lstrip("/")
+    relative = F.regexp_extract(path, "^.*?" + _literal(base) + "/(.*)$", 1)
+    # File paths are URL-encoded; a literal '+' must survive the decoding.
+    return F.url_decode(F.regexp_replace(relative, r"\+", "%2B"))
+
+
+def first_lines(spark: SparkSession, root: str) -> DataFrame:
+    """object_key and first_line of every non-empty file under ``root``.
+
+    The text source reads each file's first split only for this (later splits are dropped by
+    the block-start filter before any aggregation); the first line is the earliest line of that
+    split in scan order.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root.rstrip("/"))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("seq"),
+            "value",
+        )
+    )
+    first = lines.filter(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "seq").alias("first_line"))
+    return first.select(key_from_file_path(F.col("path"), root).alias("object_key"), "first_line")
+
+
+def landing_listing(spark: SparkSession, root: str, storage_class: str = "STANDARD") -> DataFrame:
+    """A bucket-style listing of a folder: every file with size, upload time and first line.
+
+    Files in a folder are all readable, so ``storage_class`` is the same for all; ``etag`` is
+    unknown (null).
+    """
+    files = list_directory(spark, root)
+    return files.join(first_lines(spark, root), "object_key", "left").select(
+        "object_key", "size_bytes", "last_modified", F.lit(None).cast("string").alias("etag"),
+        F.lit(storage_class).alias("storage_class"), "first_line",
+    )
+
+
 def inventory(listing: DataFrame) -> DataFrame:
     """The job's first step: every listed object, nothing filtered, with size and upload time."""
     return listing.select("object_key", "size_bytes", "last_modified")

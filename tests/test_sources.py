@@ -120,3 +120,41 @@ def test_header_gate_compares_ordered_exact_headers(spark):
     assert all(r.all_agree for r in agree)
     variants = {r.header: (r.objects, r.first_key, r.is_expected) for r in header_variants(listing).collect()}
     assert variants == {"uprn,area": (2, "a.csv", False), "area,uprn": (1, "c.csv", False)}
+
+
+def test_folder_job_end_to_end(spark, tmp_path):
+    from curata.plans.job import HeaderMismatch, curate_folder
+    from curata.sinks import read_outputs
+    from curata.sources.listing import landing_listing
+
+    root = str(tmp_path / "bucket")
+    _write(f"{root}/in/a.csv", HEADER + _line("c1", "1", "100") + _line("c2", "1", "120") + _line("c3", "2", "44"))
+    _write(f"{root}/in/b.csv", HEADER + _line("c4", "1", "90"))
+    _write(f"{root}/in/odd.csv", "uprn,certificate_id\n1,c9\n")
+    _write(f"{root}/in/empty.csv", "")
+    # Spreadsheet bytes under a .csv name, made up for this test.
+    _write(f"{root}/in/export.csv", "PK\x03\x04")
+    listing = {r.object_key: r.first_line for r in landing_listing(spark, root).collect()}
+    # Spark's file listing leaves out empty files; they have nothing to load anyway.
+    assert listing["in/a.csv"] == EXPECTED_HEADER and "in/empty.csv" not in listing
+    assert listing["in/export.csv"] == "PK\x03\x04"
+    with pytest.raises(HeaderMismatch):
+        curate_folder(spark, root)
+    result = curate_folder(spark, root, header_policy="quarantine", report_root=str(tmp_path / "reports"))
+    assert {r.route: r.rows_written for r in result.summary.collect()} == {"flats": 2, "houses": 0}
+    stored = read_outputs(spark, f"{root}/output").collect()
+    assert sorted(r.certificate_id for r in stored) == ["c1", "c4"]
+    held = {r.object_key for r in spark.read.parquet(str(tmp_path / "reports" / "quarantined")).collect()}
+    assert held == {"in/odd.csv", "in/export.csv"}
+
+
+def test_same_schema_for_frames(spark):
+    from curata.sources.headers import same_schema
+
+    cols = "id bigint, name string, property_type string, total_floor_area string, total_floor_area_known string, uprn string"
+    df1 = spark.createDataFrame([(1, "Alice", "flat", "100", "1", "12345")], cols)
+    df2 = spark.createDataFrame([(3, "Charlie", "flat", "44", "0", "1234567")], cols)
+    df3 = spark.createDataFrame([("alice@test.com", 1)], "email string, user_id bigint")
+    assert same_schema([df1, df2]) and same_schema([])
+    assert not same_schema([df1, df2, df3])
+    assert not same_schema([df1, df1.select(*reversed(df1.columns))])
