@@ -16,10 +16,7 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 def run_summary(runs: DataFrame) -> DataFrame:
     """Per job and status: runs, retries (attempt 1), mean minutes of finished runs, last
     start."""
-    minutes = (
-        F.unix_micros(F.col("finished_at").cast("timestamp"))
-        - F.unix_micros(F.col("started_at").cast("timestamp"))
-    ) / 60e6
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / 60e6
     return distinct_runs(runs).groupBy("job_name", "status").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("attempt") == 1, 1)).alias("retries"),

@@ -40,9 +40,8 @@ def late_uploads(listing: DataFrame, grace_days: int = 30) -> DataFrame:
         F.lit(1),
     )
     batch_end = F.add_months(month_start, 1).cast("timestamp_ntz")
-    late_seconds = F.unix_seconds(F.col("last_modified").cast("timestamp")) - F.unix_seconds(
-        F.col("batch_end").cast("timestamp")
-    )
+    # Wall-clock difference of the two zone-less times; the session time zone plays no part.
+    late_seconds = F.timestamp_diff("SECOND", F.col("batch_end"), F.col("last_modified"))
     return (
         objects.select("object_key", batch_end.alias("batch_end"), "last_modified")
         .filter(late_seconds > grace_days * 86400)

@@ -17,14 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 def arrival_counts(objects: DataFrame, window: str = "1 hour", late_limit: str | None = None) -> DataFrame:
     """Objects, bytes and records per upload-time window."""
-    events = objects.withColumn("event_time", F.col("last_modified").cast("timestamp"))
+    # Windows over the zone-less upload time are whole wall-clock hours in any session zone.
+    events = objects.withColumn("event_time", F.col("last_modified"))
     if late_limit:
         events = events.withWatermark("event_time", late_limit)
     return events.groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum("size_bytes").cast("bigint").alias("bytes"),
         F.sum(F.coalesce(F.col("records"), F.lit(0))).cast("bigint").alias("records"),
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "objects", "bytes", "records")
+    ).select(F.col("w.start").alias("window_start"), "objects", "bytes", "records")
 
 
 def start_arrival_counts(

@@ -49,3 +49,20 @@ def test_job_matches_reference_sql(spark, request, which, name):
     tables_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, duck(tables_dir), CASES[name])
+
+
+TIME_JOBS = [
+    "late_uploaded_objects", "objects_since_last_success", "latest_certificate_per_uprn",
+    "late_lodgements", "run_history_summary", "monthly_lodgements_by_area",
+]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_time_jobs_ignore_session_time_zone(spark, small_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert_same(getattr(jobs, name)(spark, small_dir), duck(small_dir), CASES[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
