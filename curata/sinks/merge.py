@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.catalog import ensure_database
 from curata.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,8 @@ def replace_keys(
         old = spark.table(table).select(*rows.columns)
         merged = old.join(keys.select(*key_columns).distinct(), list(key_columns), "left_anti").unionByName(rows)
     merged.write.mode("overwrite").option("compression", "snappy").parquet(version_path)
-    database = table.split(".")[0] if "." in table else None
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
     if current is None:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{version_path}'")
