@@ -28,7 +28,7 @@ from curata.operators.runs import DEFAULT_JOB, last_success
 from curata.plans.curation import DEFAULT_SPEC, CurationSpec, clean_and_split
 from curata.schema import RECORD_COLUMNS, SOURCE_COLUMN
 from curata.sinks.merge import replace_keys
-from curata.sinks.parquet import COMPRESSION, files_for, output_columns
+from curata.sinks.parquet import COMPRESSION, files_for, output_columns, to_files
 from curata.sources.listing import readable_csv_objects
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def write_batch(routed: DataFrame, output_root: str, tag: str, routes) -> list[d
             files = files_for(rows)
             part = routed.filter(F.col(ROUTE) == route).select(*output_columns(routed), F.lit(tag).alias(BATCH))
             (
-                part.coalesce(files).write.mode("overwrite")
+                to_files(part, files).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("compression", COMPRESSION)
                 .option("maxRecordsPerFile", 0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curata.operators.route import ROUTE
 from curata.schema import ROUTES, ROW_BYTES, TARGET_FILE_MB
 from curata.session import fresh_dir
-from curata.sinks.parquet import COMPRESSION, output_columns
+from curata.sinks.parquet import COMPRESSION, output_columns, to_files
 
 MB = 1024 * 1024
 
@@ -39,7 +39,7 @@ def written_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 def _write(df: DataFrame, files: int, path: str) -> None:
     (
-        df.coalesce(max(1, files)).write.mode("overwrite")
+        to_files(df, files).write.mode("overwrite")
         .option("compression", COMPRESSION)
         .option("maxRecordsPerFile", 0)
         .parquet(path)

@@ -90,13 +90,26 @@ def write_outputs(
         routed.unpersist()
 
 
+def to_files(df: DataFrame, files: int) -> DataFrame:
+    """``df`` laid out as ``files`` output files.
+
+    Merging partitions (``coalesce``) costs no shuffle and keeps the upstream parallelism; when
+    the plan asks for more files than there are partitions, a round-robin ``repartition``
+    spreads the rows evenly instead, so files stay near the target size.
+    """
+    files = max(1, files)
+    if files > df.rdd.getNumPartitions():
+        return df.repartition(files)
+    return df.coalesce(files)
+
+
 def _writer(df: DataFrame, files: int, partition_by: Sequence[str]):
     if partition_by:
         # Group rows by partition value so each folder is written by few tasks; adaptive
         # execution splits a value that holds a large share of the rows across several.
         df = df.hint("rebalance", *partition_by)
     else:
-        df = df.coalesce(files)
+        df = to_files(df, files)
     writer = df.write.option("compression", COMPRESSION).option("maxRecordsPerFile", 0)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -27,6 +27,14 @@ def test_file_plan_rule():
     assert files_for(10_000, row_bytes=1024, target_mb=1) == 9
 
 
+def test_planned_files_beyond_partitions(spark, small_dir, tmp_path):
+    curated = jobs.clean_and_split_first_line(spark, small_dir).coalesce(1)
+    summary = write_outputs(curated, str(tmp_path), row_bytes=10_000, target_mb=1)
+    for s in summary:
+        data = glob.glob(f"{tmp_path}/{s['route']}/*.parquet")
+        assert s["files_planned"] > 1 and len(data) == s["files_planned"]
+
+
 def test_plan_has_every_route(spark):
     routed = spark.createDataFrame([("flats",)] * 3, "route string")
     got = {r.route: (r.rows, r.files) for r in plan_files(routed).collect()}
