@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from curata import catalog as catalog_ops
 from curata import sinks, tables
 from curata.sinks import adaptive
+from curata.sinks.merge import read_table
 from curata.operators import analytics, clusters, impute, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
@@ -374,7 +375,7 @@ def merge_rerun_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i, objects in enumerate(batches):
         batch = curate(rows.join(objects, SOURCE_COLUMN, "left_semi"))
         incremental.merge_by_source(spark, table, batch, objects, f"{root}/v{i:04d}")
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def uprn_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

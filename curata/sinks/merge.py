@@ -1,18 +1,25 @@
-"""Keyed upserts into a catalog table stored as Parquet.
+"""Keyed upserts into a catalog table stored as bucketed Parquet.
 
-A merge replaces every target row whose key appears among the given keys with the new rows, and
-keeps the rest.  The new table content is written to a new version folder and the catalog entry
-is then pointed at it, so readers switch in one step and a failed merge leaves the old version
-in place.  Re-applying a version that is already current is a no-op, which makes merges driven
-by a retried streaming batch idempotent.
+A merge replaces every target row whose key appears among the given keys with the new rows and
+keeps the rest.  Rows are spread over ``buckets`` partitions by a hash of their key, so a merge
+reads and rewrites only the buckets its keys fall in: the new content of those buckets is
+written to a new version folder, and each touched partition of the catalog table is then
+pointed at its new folder (or dropped when it ended up empty).  Untouched buckets keep their
+files, so the cost of a merge follows the size of the batch's buckets, not of the table.
+
+A merge never overwrites a folder the table reads from; re-applying a batch gives the same
+table, which makes merges driven by a retried streaming micro-batch idempotent.
 """
 
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.catalog import ensure_database
@@ -20,13 +27,34 @@ from curata.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    """The data folder of a catalog table, or None when the table does not exist."""
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"].replace("file:", "").rstrip("/") if rows else None
+
+def bucket_of(key_columns: Sequence[str], buckets: int) -> Column:
+    """The bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_columns]), F.lit(buckets)).cast("int")
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A merged table's rows, without its bucket column."""
+    return spark.table(table).drop(BUCKET)
+
+
+def _buckets_in(spark: SparkSession, path: str) -> set[int]:
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        # Nothing was written: every touched bucket ended up empty.
+        return set()
+    return {int(m.group(1)) for f in files if (m := re.search(rf"/{BUCKET}=(\d+)/", f))}
+
+
+def _create(spark: SparkSession, table: str, rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("compression", "snappy").partitionBy(BUCKET).parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(table)
 
 
 def replace_keys(
@@ -36,32 +64,46 @@ def replace_keys(
     keys: DataFrame,
     key_columns: Sequence[str],
     version_path: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Make ``table`` hold its old rows whose key is not in ``keys``, plus ``rows``.
 
-    ``keys`` holds the replaced key values (one row per key); its join with the old rows is a
-    left anti join, broadcast by Spark only when the key set is measured small.  The result is
-    written to ``version_path`` and becomes the table's location.
+    Keys match null-safely.  The touched buckets (at most ``buckets`` numbers) are the only
+    values brought to the driver.
     """
     version_path = version_path.rstrip("/")
-    current = table_location(spark, table)
-    if current is not None and current == version_path.replace("file:", ""):
-        log.info("%s already at %s; merge skipped", table, version_path)
-        return
-    if current is None:
-        merged = rows
-    else:
-        old = spark.table(table).select(*rows.columns)
-        merged = old.join(keys.select(*key_columns).distinct(), list(key_columns), "left_anti").unionByName(rows)
-    merged.write.mode("overwrite").option("compression", "snappy").parquet(version_path)
     if "." in table:
         ensure_database(spark, table.split(".")[0])
-    if current is None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{version_path}'")
-    else:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_path}'")
+    staged = rows.withColumn(BUCKET, bucket_of(key_columns, buckets))
+    if not spark.catalog.tableExists(table):
+        _create(spark, table, staged, version_path)
+        return
+    current = spark.table(table)
+    if any(f"/{version_path.lstrip('/')}/" in f for f in current.inputFiles()):
+        # The table already reads from this folder (a retried merge): write elsewhere.
+        version_path = f"{version_path}-{uuid.uuid4().hex[:8]}"
+    key_set = keys.select(*key_columns).distinct()
+    touched = sorted(r[0] for r in key_set.select(bucket_of(key_columns, buckets)).distinct().collect())
+    if not touched:
+        return
+    old = current.filter(F.col(BUCKET).isin(touched))
+    matches = None
+    for c in key_columns:
+        cond = old[c].eqNullSafe(key_set[c])
+        matches = cond if matches is None else matches & cond
+    kept = old.join(key_set, matches, "left_anti")
+    merged = kept.unionByName(staged.select(*current.columns))
+    merged.write.mode("overwrite").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
+    written = _buckets_in(spark, version_path)
+    for b in touched:
+        if b in written:
+            location = f"{version_path}/{BUCKET}={b}"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET}={b}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BUCKET}={b})")
     spark.catalog.refreshTable(table)
+    log.info("merged into %s: %d of %d buckets rewritten", table, len(touched), buckets)
 
 
 def upsert_batch(
@@ -70,6 +112,7 @@ def upsert_batch(
     rows: DataFrame,
     key_columns: Sequence[str],
     version_path: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Upsert ``rows`` into ``table`` by ``key_columns``: each key's row replaces the old one.
 
@@ -77,4 +120,4 @@ def upsert_batch(
     the insert, and a streaming micro-batch must not be recomputed from its source.
     """
     rows = cut_lineage(rows)
-    replace_keys(spark, table, rows, rows.select(*key_columns), key_columns, version_path)
+    replace_keys(spark, table, rows, rows.select(*key_columns), key_columns, version_path, buckets)

@@ -141,3 +141,25 @@ def test_incremental_and_merge(spark, small_dir):
     assert _rows(inc) <= _rows(full) or not inc.count()
     merged = jobs.merge_rerun_by_source(spark, small_dir)
     assert _rows(merged) == _rows(full)
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from curata.sinks.merge import BUCKET, read_table, replace_keys
+
+    table = "merge_test.items"
+    cols = "k string, v bigint"
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)] + [(None, -1)], cols)
+    replace_keys(spark, table, first, first.select("k"), ["k"], str(tmp_path / "v0"), buckets=8)
+    before = {r[BUCKET]: r["n"] for r in spark.table(table).groupBy(BUCKET).agg(F.count("*").alias("n")).collect()}
+    batch = spark.createDataFrame([("k1", 100), ("k2", 200), (None, -2), ("new", 7)], cols)
+    keys = spark.createDataFrame([("k1",), ("k2",), ("k3",), (None,), ("new",)], "k string")
+    replace_keys(spark, table, batch, keys, ["k"], str(tmp_path / "v1"), buckets=8)
+    got = {(r.k, r.v) for r in read_table(spark, table).collect()}
+    want = {(f"k{i}", i) for i in range(40) if i not in (1, 2, 3)} | {("k1", 100), ("k2", 200), (None, -2), ("new", 7)}
+    assert got == want
+    files = spark.table(table).inputFiles()
+    assert any("/v0/" in f for f in files) and any("/v1/" in f for f in files)
+    # Repeating the merge changes nothing.
+    replace_keys(spark, table, batch, keys, ["k"], str(tmp_path / "v1"), buckets=8)
+    assert {(r.k, r.v) for r in read_table(spark, table).collect()} == want
+    assert sum(before.values()) == 41
