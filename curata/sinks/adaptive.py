@@ -37,9 +37,9 @@ def written_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return int(row["b"]), int(row["n"])
 
 
-def _write(df: DataFrame, files: int, path: str) -> None:
+def _write(df: DataFrame, files: int, path: str, mode: str = "overwrite") -> None:
     (
-        to_files(df, files).write.mode("overwrite")
+        to_files(df, files).write.mode(mode)
         .option("compression", COMPRESSION)
         .option("maxRecordsPerFile", 0)
         .parquet(path)
@@ -86,7 +86,8 @@ def write_adaptive(
             files = _plan(rows, row_bytes, target_mb)
             rounds = 0
             while True:
-                _write(part, files, path)
+                # The first write must find the folder absent; re-plans replace only that write.
+                _write(part, files, path, "errorifexists" if rounds == 0 else "overwrite")
                 rounds += 1
                 total, n_files = written_bytes(spark, path)
                 mean_mb = total / max(1, n_files) / MB

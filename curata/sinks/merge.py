@@ -7,8 +7,9 @@ written to a new version folder, and each touched partition of the catalog table
 pointed at its new folder (or dropped when it ended up empty).  Untouched buckets keep their
 files, so the cost of a merge follows the size of the batch's buckets, not of the table.
 
-A merge never overwrites a folder the table reads from; re-applying a batch gives the same
-table, which makes merges driven by a retried streaming micro-batch idempotent.
+Every merge attempt writes a new folder (the given version path plus a unique suffix), so it
+never overwrites data the table reads or an earlier attempt left; re-applying a batch gives
+the same table, which makes merges driven by a retried streaming micro-batch idempotent.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def _buckets_in(spark: SparkSession, path: str) -> set[int]:
 
 
 def _create(spark: SparkSession, table: str, rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("compression", "snappy").partitionBy(BUCKET).parquet(path)
+    rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(path)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(table)
@@ -71,7 +72,7 @@ def replace_keys(
     Keys match null-safely.  The touched buckets (at most ``buckets`` numbers) are the only
     values brought to the driver.
     """
-    version_path = version_path.rstrip("/")
+    version_path = f"{version_path.rstrip('/')}-{uuid.uuid4().hex[:8]}"
     if "." in table:
         ensure_database(spark, table.split(".")[0])
     staged = rows.withColumn(BUCKET, bucket_of(key_columns, buckets))
@@ -79,9 +80,6 @@ def replace_keys(
         _create(spark, table, staged, version_path)
         return
     current = spark.table(table)
-    if any(f"/{version_path.lstrip('/')}/" in f for f in current.inputFiles()):
-        # The table already reads from this folder (a retried merge): write elsewhere.
-        version_path = f"{version_path}-{uuid.uuid4().hex[:8]}"
     key_set = keys.select(*key_columns).distinct()
     touched = sorted(r[0] for r in key_set.select(bucket_of(key_columns, buckets)).distinct().collect())
     if not touched:
@@ -93,7 +91,7 @@ def replace_keys(
         matches = cond if matches is None else matches & cond
     kept = old.join(key_set, matches, "left_anti")
     merged = kept.unionByName(staged.select(*current.columns))
-    merged.write.mode("overwrite").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
+    merged.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
     written = _buckets_in(spark, version_path)
     for b in touched:
         if b in written:

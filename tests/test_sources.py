@@ -35,6 +35,7 @@ def landing(tmp_path):
     _write(f"{root}/incoming/b/x.csv", HEADER + _line("c4", "1", "100", '"x ""y"", z\nsecond line"'))
     _write(f"{root}/incoming/b/a b.csv", HEADER + _line("c5", "5", "85"))
     _write(f"{root}/incoming/b/p+q.csv", HEADER + _line("c7", "7", "81"))
+    _write(f"{root}/output/flats/stale.csv", HEADER + _line("c8", "8", "99"))
     _write(f"{root}/incoming/U.CSV", HEADER + _line("c6", "6", "85"))
     _write(f"{root}/incoming/s.xlsx", "PK")
     _write(f"{root}/incoming/notes.txt", "hello")
@@ -45,6 +46,7 @@ def test_list_directory_lists_every_file(spark, landing):
     keys = {r.object_key: r.size_bytes for r in list_directory(spark, landing).collect()}
     assert set(keys) == {
         "incoming/a/x.csv", "incoming/b/x.csv", "incoming/b/a b.csv", "incoming/b/p+q.csv", "incoming/U.CSV",
+        "output/flats/stale.csv",
         "incoming/s.xlsx", "incoming/notes.txt",
     }
     assert keys["incoming/s.xlsx"] == 2

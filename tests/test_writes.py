@@ -158,7 +158,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     want = {(f"k{i}", i) for i in range(40) if i not in (1, 2, 3)} | {("k1", 100), ("k2", 200), (None, -2), ("new", 7)}
     assert got == want
     files = spark.table(table).inputFiles()
-    assert any("/v0/" in f for f in files) and any("/v1/" in f for f in files)
+    assert any("/v0-" in f for f in files) and any("/v1-" in f for f in files)
     # Repeating the merge changes nothing.
     replace_keys(spark, table, batch, keys, ["k"], str(tmp_path / "v1"), buckets=8)
     assert {(r.k, r.v) for r in read_table(spark, table).collect()} == want
