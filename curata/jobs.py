@@ -401,3 +401,13 @@ def adaptive_output_file_sizing(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_dir(spark, "adaptive")
     report = adaptive.write_adaptive(curate(_records(spark, tables_dir)), f"{root}/output")
     return spark.createDataFrame(report, adaptive.REPORT_SCHEMA)
+
+
+def rejections_per_object(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object and reason, the number of records the curation drops."""
+    return profiles.rejections_per_object(_records(spark, tables_dir))
+
+
+def header_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each header variant among the readable objects differs from the expected header."""
+    return headers.header_differences(tables.listing(spark, tables_dir))

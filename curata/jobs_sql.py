@@ -358,3 +358,8 @@ counts AS (
 SELECT route, rows, rows / 1024 AS estimated_mb, greatest(1, floor(rows / 131072))::INT AS files
 FROM counts
 """
+
+REJECTIONS_PER_OBJECT_SQL = f"""
+WITH rejected AS ({REJECTED_ROWS_SQL})
+SELECT object_key, reason, count(*) AS records FROM rejected GROUP BY object_key, reason
+"""

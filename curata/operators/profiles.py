@@ -241,3 +241,8 @@ def rejected_rows(records: DataFrame) -> DataFrame:
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
     return small.unionByName(dup)
+
+
+def rejections_per_object(records: DataFrame) -> DataFrame:
+    """Per object and reason, how many records the curation drops (from ``rejected_rows``)."""
+    return rejected_rows(records).groupBy(SOURCE_COLUMN, "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -40,6 +40,7 @@ CASES = {
     "uprn_format_profile": jobs_sql.UPRN_FORMS_SQL,
     "run_history_summary": jobs_sql.RUN_SUMMARY_SQL,
     "monthly_lodgements_by_area": jobs_sql.MONTHLY_LODGEMENTS_SQL,
+    "rejections_per_object": jobs_sql.REJECTIONS_PER_OBJECT_SQL,
 }
 
 

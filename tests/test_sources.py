@@ -160,3 +160,23 @@ def test_same_schema_for_frames(spark):
     assert same_schema([df1, df2]) and same_schema([])
     assert not same_schema([df1, df2, df3])
     assert not same_schema([df1, df1.select(*reversed(df1.columns))])
+
+
+def test_header_differences(spark):
+    from curata.sources.headers import header_differences
+
+    expected = "a,b,c"
+    listing = _listing(spark, [
+        ("1.csv", 10, None, "e1", "STANDARD", "a,b,c"),
+        ("2.csv", 10, None, "e2", "STANDARD", "b,a,c"),
+        ("3.csv", 10, None, "e3", "STANDARD", "A,B,C"),
+        ("4.csv", 10, None, "e4", "STANDARD", "\ufeffa,b,c"),
+        ("5.csv", 10, None, "e5", "STANDARD", "a,c,d"),
+    ])
+    got = {r.header: (r.missing_columns, r.extra_columns, r.has_bom, r.case_only, r.reordered)
+           for r in header_differences(listing, expected).collect()}
+    assert got["a,b,c"] == ([], [], False, False, False)
+    assert got["b,a,c"] == ([], [], False, False, True)
+    assert got["A,B,C"][3] is True
+    assert got["\ufeffa,b,c"] == ([], [], True, False, False)
+    assert got["a,c,d"] == (["b"], ["d"], False, False, False)
