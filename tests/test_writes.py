@@ -163,3 +163,30 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     replace_keys(spark, table, batch, keys, ["k"], str(tmp_path / "v1"), buckets=8)
     assert {(r.k, r.v) for r in read_table(spark, table).collect()} == want
     assert sum(before.values()) == 41
+
+
+def test_restart_point_moves_only_on_success(spark, small_dir, tmp_path):
+    import datetime
+
+    from curata.plans import incremental
+
+    runs = tables.runs(spark, small_dir)
+    listing = tables.listing(spark, small_dir)
+    rows = tables.records(spark, small_dir)
+    log = str(tmp_path / "run_log")
+    # Pretend the job last succeeded long ago, so earlier uploads are pending.
+    old = runs.filter(F.col("status") == "SUCCEEDED").withColumn(
+        "started_at", F.lit(datetime.datetime(2020, 1, 1)).cast("timestamp_ntz")
+    ).limit(1)
+    first = incremental.incremental_run(spark, listing, rows, old, str(tmp_path / "out"), log)
+    assert first.count() > 0
+    history = incremental.run_history(spark, old, log)
+    assert incremental.restart_point(history) > datetime.datetime(2020, 1, 1)
+    second = incremental.incremental_run(spark, listing, rows, old, str(tmp_path / "out"), log)
+    assert second.count() == 0
+    after_success = incremental.restart_point(incremental.run_history(spark, old, log))
+    with pytest.raises(Exception):
+        incremental.incremental_run(spark, listing, rows.drop("uprn"), old, str(tmp_path / "out"), log)
+    statuses = [r.status for r in spark.read.parquet(log).orderBy("started_at").collect()]
+    assert statuses == ["SUCCEEDED", "SUCCEEDED", "FAILED"]
+    assert incremental.restart_point(incremental.run_history(spark, old, log)) == after_success
