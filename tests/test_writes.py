@@ -190,3 +190,19 @@ def test_restart_point_moves_only_on_success(spark, small_dir, tmp_path):
     statuses = [r.status for r in spark.read.parquet(log).orderBy("started_at").collect()]
     assert statuses == ["SUCCEEDED", "SUCCEEDED", "FAILED"]
     assert incremental.restart_point(incremental.run_history(spark, old, log)) == after_success
+
+
+def test_reregistering_keeps_data_and_follows_new_location(spark, tiny_dir, tmp_path):
+    from curata.schema import curated_output_schema
+
+    curated = jobs.clean_and_split_first_line(spark, tiny_dir)
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    write_outputs(curated, first)
+    write_outputs(curated.filter(F.col("route") == "flats"), second)
+    schemas = {"flats": curated_output_schema()}
+    catalog.apply_changes(spark, "rereg", {"flats": f"{first}/flats"}, schemas)
+    n_first = spark.table("rereg.flats").count()
+    catalog.apply_changes(spark, "rereg", {"flats": f"{second}/flats"}, schemas)
+    assert spark.table("rereg.flats").count() == n_first
+    assert glob.glob(f"{first}/flats/*.parquet")
+    assert "two" in catalog._location(spark, "rereg.flats")
