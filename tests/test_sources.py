@@ -180,3 +180,20 @@ def test_header_differences(spark):
     assert got["A,B,C"][3] is True
     assert got["\ufeffa,b,c"] == ([], [], True, False, False)
     assert got["a,c,d"] == (["b"], ["d"], False, False, False)
+
+
+def test_split_reads_number_rows_in_file_order(spark, tmp_path):
+    root = str(tmp_path / "big")
+    lines = [_line(f"c{i}", str(i), str(80 + i % 50)) for i in range(1, 400)]
+    _write(f"{root}/in/long.csv", HEADER + "".join(lines))
+    _write(f"{root}/in/short.csv", HEADER + _line("s1", "1", "99"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_csv_objects(spark, root, multi_line=False).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r.object_key, r.row_no): r.certificate_id for r in rows}
+    assert len(got) == len(rows) == 400
+    assert all(got[("in/long.csv", i)] == f"c{i}" for i in range(1, 400))
+    assert got[("in/short.csv", 1)] == "s1"
