@@ -3,7 +3,7 @@ current-state table kept up to date by upsert.  Every query keeps its progress a
 checkpoint folder, so a restart resumes where it stopped."""
 
 from curata.streaming.arrivals import arrival_counts, start_arrival_counts
-from curata.streaming.ingest import read_stream_outputs, start_clean_and_split
+from curata.streaming.ingest import read_stream_outputs, start_clean_and_split, start_clean_and_split_csv
 from curata.streaming.latest import latest_updates, start_latest_per_uprn
 
 __all__ = [
@@ -12,5 +12,6 @@ __all__ = [
     "read_stream_outputs",
     "start_arrival_counts",
     "start_clean_and_split",
+    "start_clean_and_split_csv",
     "start_latest_per_uprn",
 ]

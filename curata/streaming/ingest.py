@@ -17,14 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from curata.operators.route import ROUTE
 from curata.plans.curation import DEFAULT_SPEC, CurationSpec, clean_and_split
 from curata.schema import CURATED_TYPES, HEADER_COLUMNS, POSITION_COLUMN, SOURCE_COLUMN
+from curata.session import cut_lineage
 from curata.sinks.parquet import COMPRESSION
+from curata.sources.records import csv_options, number_rows, tag_rows
 
 BATCH_ID = "batch_id"
 
 
-def _write_micro_batch(output_root: str, spec: CurationSpec):
+def _write_micro_batch(output_root: str, spec: CurationSpec, prepare=None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        curated = clean_and_split(batch, spec).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        records = prepare(batch) if prepare else batch
+        curated = clean_and_split(records, spec).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         (
             curated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -56,6 +59,43 @@ def start_clean_and_split(
     return writer.start()
 
 
+def start_clean_and_split_csv(
+    spark: SparkSession,
+    landing_root: str,
+    output_root: str,
+    checkpoint: str,
+    spec: CurationSpec = DEFAULT_SPEC,
+    available_now: bool = False,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Curate CSV objects as they land under ``landing_root``.
+
+    The file stream hands each new file to exactly one micro-batch, whole; inside the batch the
+    records are numbered by position in their file, as the batch reader does, and curated.
+    Files under the output root are never input.
+    """
+    reader = csv_options(spark.readStream).option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = tag_rows(reader.csv(landing_root.rstrip("/")), sequence=False)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        # Sequence numbers follow the micro-batch's scan; checkpointing freezes them.
+        tagged = cut_lineage(batch.withColumn("_seq", F.monotonically_increasing_id()))
+        return number_rows(tagged, landing_root)
+
+    writer = (
+        raw.writeStream.foreachBatch(_write_micro_batch(output_root, spec, prepare))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def read_stream_outputs(spark: SparkSession, output_root: str) -> DataFrame:
     """All curated rows the stream has stored, with route, object key and position."""
     schema = ", ".join(
