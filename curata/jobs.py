@@ -277,12 +277,6 @@ def partitioned_write_by_area(spark: SparkSession, tables_dir: str, database: st
     return stored.groupBy(ROUTE, ADMIN_AREA).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _plan_summary(result) -> DataFrame:
-    return result.summary.select(
-        ROUTE, "rows_written", F.greatest(F.lit(1), F.floor(F.col("rows_written") / 131072)).cast("int").alias("files_planned")
-    )
-
-
 def curate_bucket_to_tables(
     spark: SparkSession, tables_dir: str, bucket: str | None = None, job_name: str | None = None
 ) -> DataFrame:
@@ -294,7 +288,7 @@ def curate_bucket_to_tables(
         spark, tables.listing(spark, tables_dir), _records(spark, tables_dir), f"{root}/output",
         header_policy="strict", catalog_columns=tables.catalog(spark, tables_dir), database="certs_curated",
     )
-    return _plan_summary(result)
+    return result.summary
 
 
 def curate_bucket_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +304,7 @@ def curate_bucket_with_quarantine(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.when(F.col("passes"), 1)).alias("objects_passed"),
         F.count(F.when(~F.col("passes"), 1)).alias("objects_quarantined"),
     )
-    return _plan_summary(result).select(
+    return result.summary.select(
         "*",
         checked.select("objects_passed").scalar().alias("objects_passed"),
         checked.select("objects_quarantined").scalar().alias("objects_quarantined"),
