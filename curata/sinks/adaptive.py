@@ -46,7 +46,7 @@ def _write(df: DataFrame, files: int, path: str, mode: str = "overwrite") -> Non
     )
 
 
-def _plan(rows: int, row_bytes: float, target_mb: int) -> int:
+def _plan(rows: int, row_bytes: float, target_mb: float) -> int:
     return max(1, round(rows * row_bytes / (target_mb * MB)))
 
 
@@ -54,7 +54,7 @@ def write_adaptive(
     routed: DataFrame,
     output_root: str,
     routes: Sequence[str] = tuple(ROUTES),
-    target_mb: int = TARGET_FILE_MB,
+    target_mb: float = TARGET_FILE_MB,
     sample_fraction: float = 0.01,
     tolerance: float = 0.25,
     max_rounds: int = 3,

@@ -29,7 +29,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{work}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={work}/derby")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -206,3 +206,20 @@ def test_reregistering_keeps_data_and_follows_new_location(spark, tiny_dir, tmp_
     assert spark.table("rereg.flats").count() == n_first
     assert glob.glob(f"{first}/flats/*.parquet")
     assert "two" in catalog._location(spark, "rereg.flats")
+
+
+def test_adaptive_sizing_measures_and_replans(spark, small_dir, tmp_path):
+    from curata.sinks.adaptive import write_adaptive
+
+    curated = jobs.clean_and_split_first_line(spark, small_dir)
+    report = write_adaptive(curated, str(tmp_path / "out"), target_mb=0.05, sample_fraction=0.2)
+    for r in report:
+        data = glob.glob(f"{tmp_path}/out/{r['route']}/*.parquet")
+        assert len(data) == r["files"] >= 2
+        assert 1 <= r["writes"] <= 3
+        assert r["measured_row_bytes"] < r["assumed_row_bytes"]
+        assert 0.5 * 0.05 <= r["mean_file_mb"] <= 2 * 0.05
+    back = read_outputs(spark, str(tmp_path / "out"))
+    assert _rows(back) == _rows(curated.select("route", *HEADER_COLUMNS))
+    with pytest.raises(Exception):
+        write_adaptive(curated, str(tmp_path / "out"), target_mb=0.05)
