@@ -134,7 +134,7 @@ def fit_floor_area(records: DataFrame, seed: int = 7) -> Fitted:
     train, held = training.randomSplit([1 - HOLDOUT, HOLDOUT], seed=seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     stages = _feature_stages(["rooms", "rooms_missing", "score", "score_missing"], (*CATEGORICAL, "type_code"), 1 << 8)
-    gbt = GBTRegressor(maxIter=40, maxDepth=5, stepSize=0.2, seed=seed)
+    gbt = GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
     model = Pipeline(stages=[*stages, gbt]).fit(train)
     train.unpersist()
     err = F.abs(F.exp("prediction") - F.col("area_value")) / F.col("area_value")
