@@ -84,22 +84,37 @@ def replace_keys(
     touched = sorted(r[0] for r in key_set.select(bucket_of(key_columns, buckets)).distinct().collect())
     if not touched:
         return
-    old = current.filter(F.col(BUCKET).isin(touched))
+    # Rewrite the touched buckets only; when most buckets are touched, rewrite the whole table
+    # in one go and register it afresh, which costs a few catalog calls instead of one per bucket.
+    whole = 2 * len(touched) > buckets
+    old = current if whole else current.filter(F.col(BUCKET).isin(touched))
     matches = None
     for c in key_columns:
         cond = old[c].eqNullSafe(key_set[c])
         matches = cond if matches is None else matches & cond
     kept = old.join(key_set, matches, "left_anti")
     merged = kept.unionByName(staged.select(*current.columns))
+    if whole:
+        merged.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
+        # The table is external: dropping its entry leaves every version folder in place.
+        spark.sql(f"DROP TABLE {table}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{version_path}'")
+        spark.catalog.recoverPartitions(table)
+        log.info("merged into %s: whole table rewritten", table)
+        return
     merged.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
     written = _buckets_in(spark, version_path)
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for b in touched:
-        if b in written:
-            location = f"{version_path}/{BUCKET}={b}"
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) LOCATION '{location}'")
+        location = f"{version_path}/{BUCKET}={b}"
+        if b not in written:
+            if b in existing:
+                spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BUCKET}={b})")
+        elif b in existing:
             spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET}={b}) SET LOCATION '{location}'")
         else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BUCKET}={b})")
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BUCKET}={b}) LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     log.info("merged into %s: %d of %d buckets rewritten", table, len(touched), buckets)
 
