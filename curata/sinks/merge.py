@@ -2,7 +2,8 @@
 
 A merge replaces every target row whose key appears among the given keys with the new rows and
 keeps the rest.  Rows are spread over ``buckets`` partitions by a hash of their key, so a merge
-reads and rewrites only the buckets its keys fall in: the new content of those buckets is
+reads and rewrites only the buckets its keys fall in (the whole table, once, when most buckets
+are touched): the new content of those buckets is
 written to a new version folder, and each touched partition of the catalog table is then
 pointed at its new folder (or dropped when it ended up empty).  Untouched buckets keep their
 files, so the cost of a merge follows the size of the batch's buckets, not of the table.
