@@ -27,3 +27,25 @@ def parse_lodged(col: Column | str) -> Column:
         .when(c.rlike(DAY_FIRST_LAYOUT), day_first)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, counted on the wall clock.
+
+    The fields are read off the value and assembled as a UTC instant, so the result never
+    depends on the session time zone, not even for wall-clock times that a zone skips when its
+    clocks go forward.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    instant = F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c), F.lit("UTC")
+    )
+    return F.unix_micros(instant)
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The zone-less time ``micros`` microseconds after 1970-01-01 00:00 on the wall clock."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=micros / F.lit(1_000_000))

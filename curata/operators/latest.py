@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import is_present
-from curata.functions.time import parse_lodged
+from curata.functions.time import parse_lodged, wall_micros
 from curata.schema import AREA, LODGED_AT, POSITION_COLUMN, PROPERTY_TYPE, SOURCE_COLUMN, UPRN
 
-EPOCH = "1970-01-01 00:00:00"
 LATEST_COLUMNS = (UPRN, SOURCE_COLUMN, POSITION_COLUMN, "certificate_id", "lodged", PROPERTY_TYPE, AREA)
 
 
@@ -19,7 +18,7 @@ def rank_key() -> Column:
     lodged = F.col("lodged")
     return F.struct(
         lodged.isNull().alias("no_time"),
-        (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), lodged)).alias("neg_time"),
+        (-wall_micros(lodged)).alias("neg_time"),
         F.col(SOURCE_COLUMN).alias("k"),
         F.col(POSITION_COLUMN).alias("r"),
     )

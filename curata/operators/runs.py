@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curata.functions.time import wall_micros
+
 DEFAULT_JOB = "cert-curation"
 
 
@@ -16,7 +18,7 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 def run_summary(runs: DataFrame) -> DataFrame:
     """Per job and status: runs, retries (attempt 1), mean minutes of finished runs, last
     start."""
-    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / 60e6
+    minutes = (wall_micros("finished_at") - wall_micros("started_at")) / 60e6
     return distinct_runs(runs).groupBy("job_name", "status").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("attempt") == 1, 1)).alias("retries"),

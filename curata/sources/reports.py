@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.files import BATCH_KEY
+from curata.functions.time import wall_micros
 from curata.sources.listing import bucket_kind, readable_csv_objects
 
 
@@ -41,7 +42,7 @@ def late_uploads(listing: DataFrame, grace_days: int = 30) -> DataFrame:
     )
     batch_end = F.add_months(month_start, 1).cast("timestamp_ntz")
     # Wall-clock difference of the two zone-less times; the session time zone plays no part.
-    late_seconds = F.timestamp_diff("SECOND", F.col("batch_end"), F.col("last_modified"))
+    late_seconds = F.floor((wall_micros("last_modified") - wall_micros("batch_end")) / F.lit(1_000_000))
     return (
         objects.select("object_key", batch_end.alias("batch_end"), "last_modified")
         .filter(late_seconds > grace_days * 86400)

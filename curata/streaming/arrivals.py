@@ -14,18 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curata.functions.time import from_wall_micros, wall_micros
+
 
 def arrival_counts(objects: DataFrame, window: str = "1 hour", late_limit: str | None = None) -> DataFrame:
-    """Objects, bytes and records per upload-time window."""
-    # Windows over the zone-less upload time are whole wall-clock hours in any session zone.
-    events = objects.withColumn("event_time", F.col("last_modified"))
+    """Objects, bytes and records per upload-time window.
+
+    The zone-less upload time is mapped to an instant by reading its wall clock as UTC (the
+    streaming watermark needs an instant), and window starts are mapped back the same way, so
+    windows are whole wall-clock hours whatever the session time zone.
+    """
+    events = objects.withColumn("event_time", F.timestamp_micros(wall_micros("last_modified")))
     if late_limit:
         events = events.withWatermark("event_time", late_limit)
-    return events.groupBy(F.window("event_time", window).alias("w")).agg(
+    counts = events.groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum("size_bytes").cast("bigint").alias("bytes"),
         F.sum(F.coalesce(F.col("records"), F.lit(0))).cast("bigint").alias("records"),
-    ).select(F.col("w.start").alias("window_start"), "objects", "bytes", "records")
+    )
+    start = from_wall_micros(F.unix_micros(F.col("w.start")))
+    return counts.select(start.alias("window_start"), "objects", "bytes", "records")
 
 
 def start_arrival_counts(

@@ -118,3 +118,18 @@ def test_uprn_forms_and_codes(spark):
     ]
     codes = spark.createDataFrame([(" ar0142 ",), ("",), (None,)], "c string")
     assert [r[0] for r in codes.select(normalise_code("c")).collect()] == ["AR0142", None, None]
+
+
+def test_wall_clock_micros_ignore_zone_gaps(spark):
+    from curata.functions.time import from_wall_micros, wall_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 01:05 on that night does not exist in London: clocks jump from 01:00 to 02:00.
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        df = spark.createDataFrame([(datetime.datetime(2021, 3, 28, 1, 5, 0, 250),)], "t timestamp_ntz")
+        row = df.select(wall_micros("t").alias("m"), from_wall_micros(wall_micros("t")).alias("back")).first()
+        assert row.m == 1616893500000250
+        assert row.back == datetime.datetime(2021, 3, 28, 1, 5, 0, 250)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -62,7 +62,7 @@ TIME_JOBS = [
 def test_time_jobs_ignore_session_time_zone(spark, small_dir, name):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        for zone in ("Asia/Kolkata", "America/New_York"):
+        for zone in ("Asia/Kolkata", "America/New_York", "Europe/London"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             assert_same(getattr(jobs, name)(spark, small_dir), duck(small_dir), CASES[name])
     finally:

@@ -30,3 +30,53 @@ def test_csv_stream_equals_batch_curation_across_restarts(spark, tmp_path):
     start_clean_and_split_csv(spark, landing, output, checkpoint, available_now=True).awaitTermination()
     assert sorted(tuple(r) for r in read_stream_outputs(spark, output).collect()) == streamed
     assert os.path.isdir(checkpoint)
+
+
+def test_arrival_windows_with_and_without_watermark(spark, tmp_path):
+    import datetime
+
+    from curata.streaming.arrivals import arrival_counts
+
+    schema = "object_key string, last_modified timestamp_ntz, size_bytes bigint, records bigint"
+    rows = [
+        ("a", datetime.datetime(2021, 3, 28, 1, 5), 10, 3),
+        ("b", datetime.datetime(2021, 3, 28, 1, 50), 5, None),
+        ("c", datetime.datetime(2021, 3, 28, 3, 1), 7, 2),
+    ]
+    landing = str(tmp_path / "in")
+    spark.createDataFrame(rows, schema).write.parquet(landing)
+    want = {
+        (datetime.datetime(2021, 3, 28, 1), 2, 15, 3),
+        (datetime.datetime(2021, 3, 28, 3), 1, 7, 2),
+    }
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone whose clocks jump on that night must not shift the hours.
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        assert {tuple(r) for r in arrival_counts(spark.read.parquet(landing)).collect()} == want
+        stream = spark.readStream.schema(schema).parquet(landing)
+        seen = []
+
+        def keep(batch, batch_id):
+            seen.extend(tuple(r) for r in batch.collect())
+
+        checkpoint = str(tmp_path / "ckpt")
+
+        def run():
+            query = (
+                arrival_counts(stream, late_limit="2 hours").writeStream.outputMode("update")
+                .foreachBatch(keep).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start()
+            )
+            query.awaitTermination()
+
+        run()
+        assert set(seen) == want
+        # Later files: one record 3 hours late (past the 2-hour limit) and one on time.
+        late = [("d", datetime.datetime(2021, 3, 28, 0, 10), 1, 1), ("e", datetime.datetime(2021, 3, 28, 3, 30), 2, 4)]
+        spark.createDataFrame(late, schema).write.mode("append").parquet(landing)
+        seen.clear()
+        run()
+        assert set(seen) == {(datetime.datetime(2021, 3, 28, 3), 2, 9, 6)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
