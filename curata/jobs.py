@@ -405,3 +405,13 @@ def rejections_per_object(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each header variant among the readable objects differs from the expected header."""
     return headers.header_differences(tables.listing(spark, tables_dir))
+
+
+def energy_rating_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows per output, area code and energy rating."""
+    return profiles.rating_mix(curate(_records(spark, tables_dir)))
+
+
+def reused_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Certificate references found in more than one object."""
+    return profiles.reused_certificates(_records(spark, tables_dir))

@@ -363,3 +363,18 @@ REJECTIONS_PER_OBJECT_SQL = f"""
 WITH rejected AS ({REJECTED_ROWS_SQL})
 SELECT object_key, reason, count(*) AS records FROM rejected GROUP BY object_key, reason
 """
+
+ENERGY_RATING_MIX_SQL = f"""
+WITH {_CURATED}
+SELECT route, nullif(upper(trim(administrative_area)), '') AS administrative_area,
+       CASE WHEN upper(trim(energy_rating)) IN ('A', 'B', 'C', 'D', 'E', 'F', 'G')
+            THEN upper(trim(energy_rating)) ELSE 'invalid' END AS energy_rating,
+       count(*) AS records
+FROM curated GROUP BY ALL
+"""
+
+REUSED_CERTIFICATES_SQL = """
+SELECT certificate_id, count(DISTINCT object_key) AS objects, count(*) AS records
+FROM cert_rows WHERE certificate_id <> ''
+GROUP BY certificate_id HAVING count(DISTINCT object_key) >= 2
+"""

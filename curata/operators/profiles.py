@@ -246,3 +246,33 @@ def rejected_rows(records: DataFrame) -> DataFrame:
 def rejections_per_object(records: DataFrame) -> DataFrame:
     """Per object and reason, how many records the curation drops (from ``rejected_rows``)."""
     return rejected_rows(records).groupBy(SOURCE_COLUMN, "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+# Energy rating letters, best to worst.
+ENERGY_RATINGS = ("A", "B", "C", "D", "E", "F", "G")
+
+
+def rating_mix(curated: DataFrame) -> DataFrame:
+    """Curated rows per route, normalised area code and energy rating; ratings that are not a
+    single letter A to G after trimming and upper-casing count as 'invalid'."""
+    rating = F.upper(F.trim(F.col("energy_rating")))
+    return curated.groupBy(
+        ROUTE,
+        normalise_code(ADMIN_AREA).alias(ADMIN_AREA),
+        F.when(rating.isin(*ENERGY_RATINGS), rating).otherwise(F.lit("invalid")).alias("energy_rating"),
+    ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def reused_certificates(records: DataFrame) -> DataFrame:
+    """Certificate references (present, exact text) found in two or more objects, with the
+    number of objects and records; a re-sent batch or a reused reference shows up here."""
+    per_object = (
+        records.filter(is_present("certificate_id"))
+        .groupBy("certificate_id", SOURCE_COLUMN)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_object.groupBy("certificate_id")
+        .agg(F.count(F.lit(1)).alias("objects"), F.sum("n").cast("bigint").alias("records"))
+        .filter(F.col("objects") >= 2)
+    )

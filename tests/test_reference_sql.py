@@ -41,6 +41,8 @@ CASES = {
     "run_history_summary": jobs_sql.RUN_SUMMARY_SQL,
     "monthly_lodgements_by_area": jobs_sql.MONTHLY_LODGEMENTS_SQL,
     "rejections_per_object": jobs_sql.REJECTIONS_PER_OBJECT_SQL,
+    "energy_rating_mix": jobs_sql.ENERGY_RATING_MIX_SQL,
+    "reused_certificates": jobs_sql.REUSED_CERTIFICATES_SQL,
 }
 
 
