@@ -6,10 +6,11 @@ normalised postcode.  Clusters are the connected components of these links.
 
 The components are found by label propagation on the bipartite graph of records and keys.
 Each record starts with its own id as label; every round, each key takes the smallest label of
-its records and each record the smallest label of its keys.  A round is a handful of
+its records, each record the smallest label of its keys, and then the label of its label
+(pointer jumping).  A round is a handful of
 aggregations and joins on the key or record id (partial aggregation first, so a key shared by
-many records never lands whole on one task).  The number of rounds follows the longest chain
-of links, not the data size.  Each round's labels are checkpointed to the shared work folder,
+many records never lands whole on one task).  With pointer jumping the number of rounds grows
+with the logarithm of the longest chain of links, not with the data size.  Each round's labels are checkpointed to the shared work folder,
 so the plan stays short and a lost executor costs one round at most.
 """
 
@@ -56,17 +57,30 @@ def number_records(records: DataFrame) -> DataFrame:
 
 
 def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): the smallest node id of each node's component, over (node, key) edges."""
+    """(node, label): the smallest node id of each node's component, over (node, key) edges.
+
+    Each round propagates labels through the keys (node to key to node), then lets every node
+    take its label's own label (pointer jumping), which shortens long chains of links
+    geometrically instead of one link per round.  Labels only ever decrease and always name a
+    node of the same component, so the result is exact when no label moves.
+    """
     labels = cut_lineage(edges.select(ID).distinct().withColumn("label", F.col(ID)))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, ID).groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_label, "key").groupBy(ID).agg(F.min("key_label").alias("reached"))
-        updated = labels.join(reached, ID, "left").select(
-            ID,
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-            (F.col("reached") < F.col("label")).alias("moved"),
+        spread = labels.join(reached, ID, "left").select(
+            ID, F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")
+        )
+        # One row per node on the looked-up side, so a label shared by a huge component only
+        # skews the other side, which adaptive execution splits.
+        spread = cut_lineage(spread)
+        target = spread.select(F.col(ID).alias("label"), F.col("label").alias("label_of_label"))
+        jumped = spread.join(target, "label", "left").select(
+            ID, F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
+        )
+        updated = cut_lineage(
+            jumped.join(labels.withColumnRenamed("label", "old"), ID).withColumn("moved", F.col("label") < F.col("old")).drop("old")
         )
-        updated = cut_lineage(updated)
         moved = updated.filter(F.col("moved")).count()
         labels = updated.drop("moved")
         log.info("link round %d: %d labels moved", round_no, moved)

@@ -135,3 +135,18 @@ def test_floor_area_model_quality(spark, small_dir):
     ).fetchall()[0][0]
     assert predicted.count() == missing
     assert predicted.filter("predicted_area <= 0 or predicted_area is null").count() == 0
+
+
+def test_clusters_settle_fast_on_long_chains(spark):
+    # A chain of records linked alternately by reference and by address, made up for this test.
+    n = 600
+    rows = []
+    for i in range(n):
+        uprn = str(i // 2 + 1)
+        address = f"{(i + 1) // 2} Chain Road"
+        rows.append((f"k{i:05d}.csv", 1, uprn, address, "AB1 2CD"))
+    df = frame(spark, [record(k, r, uprn=u, address=a, postcode=p) for k, r, u, a, p in rows])
+    got = {(r.object_key, r.row_no): (r.cluster_object_key, r.cluster_row_no)
+           for r in clusters.address_clusters(df, max_rounds=30).collect()}
+    assert got == _brute_clusters(rows)
+    assert set(got.values()) == {("k00000.csv", 1)}
