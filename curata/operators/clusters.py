@@ -56,7 +56,7 @@ def number_records(records: DataFrame) -> DataFrame:
     return cut_lineage(ordered)
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
     """(node, label): the smallest node id of each node's component, over (node, key) edges.
 
     Each round propagates labels through the keys (node to key to node), then lets every node
@@ -64,7 +64,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     geometrically instead of one link per round.  Labels only ever decrease and always name a
     node of the same component, so the result is exact when no label moves.
     """
-    labels = cut_lineage(edges.select(ID).distinct().withColumn("label", F.col(ID)))
+    # ``nodes`` (one row per linked node) saves the distinct over the edges when given.
+    start = nodes.select(ID) if nodes is not None else edges.select(ID).distinct()
+    labels = cut_lineage(start.withColumn("label", F.col(ID)))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, ID).groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_label, "key").groupBy(ID).agg(F.min("key_label").alias("reached"))
@@ -93,7 +95,8 @@ def address_clusters(records: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per record: its object_key and row_no and those of the first record of its cluster."""
     nodes = number_records(records)
     edges = nodes.select(ID, F.explode(F.array("ukey", "akey")).alias("key")).filter(F.col("key").isNotNull())
-    labels = connected_labels(edges, max_rounds)
+    linked = nodes.filter(F.col("ukey").isNotNull() | F.col("akey").isNotNull())
+    labels = connected_labels(edges, max_rounds, linked)
     firsts = nodes.select(
         F.col(ID).alias("label"),
         F.col(SOURCE_COLUMN).alias("cluster_object_key"),
