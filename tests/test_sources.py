@@ -197,3 +197,9 @@ def test_split_reads_number_rows_in_file_order(spark, tmp_path):
     assert len(got) == len(rows) == 400
     assert all(got[("in/long.csv", i)] == f"c{i}" for i in range(1, 400))
     assert got[("in/short.csv", 1)] == "s1"
+
+
+def test_list_empty_folder_gives_no_rows(spark, tmp_path):
+    empty = tmp_path / "empty-bucket"
+    empty.mkdir()
+    assert list_directory(spark, str(empty)).count() == 0
