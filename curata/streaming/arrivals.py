@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curata.functions.time import from_wall_micros, wall_micros
+from curata.sinks.merge import upsert_batch
 
 
 def arrival_counts(objects: DataFrame, window: str = "1 hour", late_limit: str | None = None) -> DataFrame:
@@ -42,19 +43,33 @@ def start_arrival_counts(
     checkpoint: str,
     window: str = "1 hour",
     available_now: bool = True,
+    late_limit: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``target`` holding the current counts of every window: each micro-batch replaces
-    it with the complete result table (one row per window)."""
+    """Keep the counts of every window up to date as objects arrive.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    Without ``late_limit`` each micro-batch replaces ``target`` with the complete result table
+    (one row per window; every object is counted however late).  With ``late_limit`` the state
+    of windows older than the watermark is dropped, and each micro-batch upserts the windows it
+    changed into catalog table ``table`` (versions under ``target``).
+    """
+    spark = objects.sparkSession
+    counts = arrival_counts(objects, window, late_limit)
+    if late_limit:
+        if not table:
+            raise ValueError("a lateness limit needs a table to upsert the windows into")
 
-    writer = (
-        arrival_counts(objects, window)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            upsert_batch(spark, table, batch, ["window_start"], f"{target.rstrip('/')}/v{batch_id:08d}")
+
+        writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+    else:
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(target)
+
+        writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

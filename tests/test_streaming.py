@@ -80,3 +80,27 @@ def test_arrival_windows_with_and_without_watermark(spark, tmp_path):
         assert set(seen) == {(datetime.datetime(2021, 3, 28, 3), 2, 9, 6)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_arrival_counts_upserted_with_lateness_limit(spark, tmp_path):
+    import datetime
+
+    from curata.sinks.merge import read_table
+    from curata.streaming import start_arrival_counts
+
+    schema = "object_key string, last_modified timestamp_ntz, size_bytes bigint, records bigint"
+    landing = str(tmp_path / "in")
+    first = [("a", datetime.datetime(2022, 5, 1, 9, 5), 10, 3), ("b", datetime.datetime(2022, 5, 1, 11, 0), 4, 1)]
+    spark.createDataFrame(first, schema).write.parquet(landing)
+    stream = spark.readStream.schema(schema).parquet(landing)
+    args = dict(target=str(tmp_path / "counts"), checkpoint=str(tmp_path / "ckpt"), late_limit="1 hour", table="arrivals_db.hourly")
+    start_arrival_counts(stream, **args).awaitTermination()
+    # Then one object on time for the 11:00 window and one four hours late.
+    later = [("c", datetime.datetime(2022, 5, 1, 11, 30), 6, 2), ("d", datetime.datetime(2022, 5, 1, 7, 0), 1, 1)]
+    spark.createDataFrame(later, schema).write.mode("append").parquet(landing)
+    start_arrival_counts(stream, **args).awaitTermination()
+    got = {tuple(r) for r in read_table(spark, "arrivals_db.hourly").collect()}
+    assert got == {
+        (datetime.datetime(2022, 5, 1, 9), 1, 10, 3),
+        (datetime.datetime(2022, 5, 1, 11), 2, 10, 3),
+    }
