@@ -121,8 +121,8 @@ def test_dedup_across_objects_option(spark):
     assert clean_and_split(df).count() == 2
 
 
-def test_reference_examples(spark):
-    # The two small property frames of the original job's tests, as raw text.
+def test_small_property_frames(spark):
+    # Two small property frames, values as raw text, made up for this test.
     df1 = frame(spark, [
         record("df1", 1, uprn="12345", property_type="flat", total_floor_area="100", total_floor_area_known="1"),
         record("df1", 2, uprn="12345", property_type="house", total_floor_area="150", total_floor_area_known="1"),
