@@ -43,3 +43,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder so iterations stay short."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized to the input: enough shuffle partitions for ``partition_bytes``
+    each (adaptive execution merges the small ones at run time and splits skewed ones), and
+    scan splits of the same size."""
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> None:
+    """Set ``scale_settings`` on the session, leaving any shuffle partition count that is
+    already larger in place."""
+    settings = scale_settings(input_bytes, partition_bytes)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if current > int(settings["spark.sql.shuffle.partitions"]):
+        settings["spark.sql.shuffle.partitions"] = str(current)
+    for key, value in settings.items():
+        spark.conf.set(key, value)

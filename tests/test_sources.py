@@ -140,9 +140,16 @@ def test_folder_job_end_to_end(spark, tmp_path):
     # Spark's file listing leaves out empty files; they have nothing to load anyway.
     assert listing["in/a.csv"] == EXPECTED_HEADER and "in/empty.csv" not in listing
     assert listing["in/export.csv"] == "PK\x03\x04"
-    with pytest.raises(HeaderMismatch):
-        curate_folder(spark, root)
-    result = curate_folder(spark, root, header_policy="quarantine", report_root=str(tmp_path / "reports"))
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        with pytest.raises(HeaderMismatch):
+            curate_folder(spark, root)
+        result = curate_folder(spark, root, header_policy="quarantine", report_root=str(tmp_path / "reports"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
     assert {r.route: r.rows_written for r in result.summary.collect()} == {"flats": 2, "houses": 0}
     stored = read_outputs(spark, f"{root}/output").collect()
     assert sorted(r.certificate_id for r in stored) == ["c1", "c4"]

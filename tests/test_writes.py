@@ -223,3 +223,13 @@ def test_adaptive_sizing_measures_and_replans(spark, small_dir, tmp_path):
     assert _rows(back) == _rows(curated.select("route", *HEADER_COLUMNS))
     with pytest.raises(Exception):
         write_adaptive(curated, str(tmp_path / "out"), target_mb=0.05)
+
+
+def test_scale_settings():
+    from curata.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_settings(100 * 1024**4)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
