@@ -5,6 +5,11 @@ ranking key: latest lodged time, then smallest object key, then smallest positio
 state store; in update mode each micro-batch emits the uprns whose best record changed, and
 those rows are upserted into the target table by uprn.  Replaying records cannot change a
 minimum, so replays change nothing, and the final table is independent of arrival order.
+
+The state holds one row per property ever seen.  For large state, run the query with Spark's
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`` before the first
+start), which keeps it on local disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
