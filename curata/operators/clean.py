@@ -52,13 +52,10 @@ def at_least(df: DataFrame, column: str = AREA, minimum: float = 80.0) -> DataFr
     NaN and positive infinity count as above every number and are kept; null is dropped.  A text
     column is cast with the lenient float rule first, so the threshold never fails on bad text.
     """
-    dtype = df.schema[column].dataType
-    value = lenient_float(column) if isinstance(dtype, T.StringType) else F.col(column)
-    if isinstance(dtype, T.StringType):
-        df = df.withColumn(column, value)
-        value = F.col(column)
+    if isinstance(df.schema[column].dataType, T.StringType):
+        df = df.withColumn(column, lenient_float(column))
     # Spark orders NaN above every number, so NaN passes ``>=`` like positive infinity.
-    return df.filter(value >= F.lit(minimum))
+    return df.filter(F.col(column) >= F.lit(minimum))
 
 
 def non_empty_sources(df: DataFrame, source: str = SOURCE_COLUMN) -> DataFrame:
