@@ -15,6 +15,7 @@ from curata.plans.job import HeaderMismatch, run_curation
 from curata.schema import HEADER_COLUMNS
 from curata.sinks import plan_files, read_outputs, write_outputs
 from curata.sinks.parquet import files_for
+from curata.sources.listing import readable_csv_objects
 from tests.records import frame, record
 
 
@@ -233,3 +234,46 @@ def test_scale_settings():
     big = scale_settings(100 * 1024**4)
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_quarantine_rows_equal_curation_of_passing_objects(spark, small_dir):
+    from curata.schema import EXPECTED_HEADER
+
+    listing = tables.listing(spark, small_dir)
+    passing = readable_csv_objects(listing).filter(F.col("first_line") == EXPECTED_HEADER).select("object_key")
+    curated = clean_and_split(tables.records(spark, small_dir).join(passing, "object_key", "left_semi"))
+    want = {r.route: r["count"] for r in curated.groupBy("route").count().collect()}
+    got = {r.route: r.rows_written for r in jobs.curate_bucket_with_quarantine(spark, small_dir).collect()}
+    assert got == {route: want.get(route, 0) for route in ("flats", "houses")}
+
+
+def test_catalog_report_matches_plain_computation(spark, small_dir):
+    import duckdb
+
+    catalog_rows = duckdb.sql(
+        f"select distinct table_name, column_name, data_type, table_location from '{small_dir}/catalog_columns.parquet' "
+        "where database_name = 'certs_curated'"
+    ).fetchall()
+    keys = [r[0] for r in duckdb.sql(f"select object_key from '{small_dir}/bucket_objects.parquet'").fetchall()]
+    written = {c: ("float" if c == "total_floor_area" else "int" if c == "total_floor_area_known" else "string") for c in HEADER_COLUMNS}
+    old = {}
+    prefix = {}
+    for table, column, dtype, location in catalog_rows:
+        old.setdefault(table, {})[column] = dtype
+        prefix[table] = location.split("://", 1)[1].split("/", 1)[1]
+    want = set()
+    for table in set(old) | {"flats", "houses"}:
+        has_data = table in ("flats", "houses") or any(k.startswith(prefix[table]) for k in keys)
+        before = old.get(table, {})
+        if not has_data:
+            want |= {(table, c, t, "data_missing") for c, t in before.items()}
+            continue
+        if table not in ("flats", "houses"):
+            want |= {(table, c, t, "unchanged") for c, t in before.items()}
+            continue
+        for c, t in written.items():
+            change = "added" if c not in before else "type_changed" if before[c] != t else "unchanged"
+            want.add((table, c, t, change))
+        want |= {(table, c, t, "removed") for c, t in before.items() if c not in written}
+    got = {tuple(r) for r in jobs.crawl_output_catalog(spark, small_dir).collect()}
+    assert got == want
