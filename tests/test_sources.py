@@ -210,3 +210,20 @@ def test_list_empty_folder_gives_no_rows(spark, tmp_path):
     empty = tmp_path / "empty-bucket"
     empty.mkdir()
     assert list_directory(spark, str(empty)).count() == 0
+
+
+def test_read_by_header_binds_columns_by_name(spark, tmp_path):
+    from curata.sources.listing import landing_listing
+    from curata.sources.records import read_csv_by_header
+
+    root = str(tmp_path / "bucket")
+    _write(f"{root}/in/std.csv", HEADER + _line("c1", "11", "100"))
+    swapped = EXPECTED_HEADER.replace("certificate_id,uprn", "uprn,certificate_id")
+    _write(f"{root}/in/swapped.csv", swapped + "\n" + "22,c2" + _line("x", "y", "90")[len("x,y"):])
+    short = "certificate_id,uprn,total_floor_area\n"
+    _write(f"{root}/in/short.csv", short + "c3,33,85\n")
+    rows = {r.certificate_id: r for r in read_csv_by_header(spark, root, landing_listing(spark, root)).collect()}
+    assert rows["c1"].uprn == "11" and rows["c2"].uprn == "22" and rows["c3"].uprn == "33"
+    assert rows["c2"].total_floor_area == "90" and rows["c2"].object_key == "in/swapped.csv"
+    assert rows["c3"].total_floor_area == "85" and rows["c3"].address is None
+    assert {r.row_no for r in rows.values()} == {1}
