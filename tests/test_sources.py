@@ -227,3 +227,19 @@ def test_read_by_header_binds_columns_by_name(spark, tmp_path):
     assert rows["c2"].total_floor_area == "90" and rows["c2"].object_key == "in/swapped.csv"
     assert rows["c3"].total_floor_area == "85" and rows["c3"].address is None
     assert {r.row_no for r in rows.values()} == {1}
+
+
+def test_command_line_runs_the_folder_job(spark, tmp_path, capsys):
+    from curata.__main__ import main
+
+    root = str(tmp_path / "bucket")
+    _write(f"{root}/in/a.csv", HEADER + _line("c1", "1", "100") + _line("c2", "2", "85"))
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        main(["--bucket", root, "--database", "cli_db", "--job-name", "cli-test"])
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "flats" in capsys.readouterr().out
+    assert spark.table("cli_db.flats").count() == 2
