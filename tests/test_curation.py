@@ -153,3 +153,21 @@ def test_any_survivor_is_a_group_row(spark, small_dir):
     large = large_records(jobs._records(spark, small_dir))
     assert _rows(anyone.drop("route")) <= _rows(large.select(*anyone.drop("route").columns))
     assert abs(anyone.count() - first.count()) <= first.count()
+
+
+def test_custom_spec_routes_and_threshold(spark, tmp_path):
+    from curata.sinks import read_outputs, write_outputs
+
+    spec = CurationSpec(minimum_area=50.0, routes={"bungalows": "bungalow", "flats": "flat"})
+    df = frame(spark, [
+        _area("a.csv", 1, "1", "60", ptype="bungalow"),
+        _area("a.csv", 2, "2", "45", ptype="bungalow"),
+        _area("a.csv", 3, "3", "55", ptype="flat"),
+        _area("a.csv", 4, "4", "90", ptype="house"),
+    ])
+    routed = clean_and_split(df, spec)
+    assert sorted((r.route, r.row_no) for r in routed.collect()) == [("bungalows", 1), ("flats", 3)]
+    summary = write_outputs(routed, str(tmp_path), routes=tuple(spec.routes))
+    assert {s["route"]: s["rows_written"] for s in summary} == {"bungalows": 1, "flats": 1}
+    back = read_outputs(spark, str(tmp_path), routes=tuple(spec.routes))
+    assert sorted(r.route for r in back.collect()) == ["bungalows", "flats"]
