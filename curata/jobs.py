@@ -159,8 +159,11 @@ def repeated_lines_per_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rejected_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record the curation drops, with the first rule that drops it."""
-    return profiles.rejected_rows(_records(spark, tables_dir))
+    """Every record the curation drops, with the first rule that drops it, written beside the
+    outputs (``output/rejected/``) and returned as stored."""
+    path = f"{fresh_dir(spark, 'rejected')}/output/rejected"
+    profiles.rejected_rows(_records(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def cast_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

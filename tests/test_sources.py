@@ -153,8 +153,10 @@ def test_folder_job_end_to_end(spark, tmp_path):
     assert {r.route: r.rows_written for r in result.summary.collect()} == {"flats": 2, "houses": 0}
     stored = read_outputs(spark, f"{root}/output").collect()
     assert sorted(r.certificate_id for r in stored) == ["c1", "c4"]
-    held = {r.object_key for r in spark.read.parquet(str(tmp_path / "reports" / "quarantined")).collect()}
+    held = {r.object_key for r in spark.read.parquet(str(tmp_path / "reports" / "run-*" / "quarantined")).collect()}
     assert held == {"in/odd.csv", "in/export.csv"}
+    rejected = {(r.object_key, r.row_no, r.reason) for r in spark.read.parquet(str(tmp_path / "reports" / "run-*" / "rejected")).collect()}
+    assert rejected == {("in/a.csv", 2, "duplicate_in_object"), ("in/a.csv", 3, "below_threshold")}
 
 
 def test_same_schema_for_frames(spark):
