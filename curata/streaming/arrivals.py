@@ -48,8 +48,9 @@ def start_arrival_counts(
 ) -> StreamingQuery:
     """Keep the counts of every window up to date as objects arrive.
 
-    Without ``late_limit`` each micro-batch replaces ``target`` with the complete result table
-    (one row per window; every object is counted however late).  With ``late_limit`` the state
+    Without ``late_limit`` each micro-batch replaces ``target``, a folder that belongs to this
+    query, with the complete result table (one row per window; every object is counted however
+    late).  With ``late_limit`` the state
     of windows older than the watermark is dropped, and each micro-batch upserts the windows it
     changed into catalog table ``table`` (versions under ``target``).
     """
