@@ -2,16 +2,22 @@
 
 from curata.sources.listing import (
     classify_files,
+    first_lines,
     inventory,
+    landing_listing,
     list_directory,
     readable_csv_objects,
 )
-from curata.sources.records import scan_records, tolerant_scan
+from curata.sources.records import read_csv_by_header, read_csv_objects, scan_records, tolerant_scan
 
 __all__ = [
     "classify_files",
+    "first_lines",
     "inventory",
+    "landing_listing",
     "list_directory",
+    "read_csv_by_header",
+    "read_csv_objects",
     "readable_csv_objects",
     "scan_records",
     "tolerant_scan",
