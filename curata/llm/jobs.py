@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import packing, token_store
+from curata.llm import contamination, packing, secrets, token_store
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -28,3 +28,26 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_documents(load(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and which items it holds."""
+    found = contamination.find_passages(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+    found = found.withColumn("n_hit", contamination.n_covered(F.col("spans")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: counts and places by kind."""
+    found = secrets.find_secrets(load(spark, tables_dir, "documents"))
+    base = [r.kind for r in secrets.BASE_RULES]
+    of = lambda kinds: F.filter("secrets", lambda s: s.kind.isin(kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    return found.select(
+        "doc_id", *(F.size(of([k])).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(joined(of(base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
+    )
