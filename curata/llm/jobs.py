@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, packing, secrets, token_store
+from curata.llm import contamination, licenses, packing, secrets, token_store
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -51,3 +51,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(F.size(of([k])).cast("long").alias(f"n_{k}") for k in base),
         F.sha2(joined(of(base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences named or quoted in each document."""
+    found = licenses.find_licenses(load(spark, tables_dir, "documents")).select("doc_id", "n_words", "found.*")
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min("names").alias("first_word"), F.array_max("names").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
