@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, licenses, packing, secrets, token_store
+from curata.llm import contamination, licenses, near_duplicates, packing, secrets, token_store
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -61,3 +61,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("names").alias("first_word"), F.array_max("names").alias("last_word"),
         F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(load(spark, tables_dir, "documents"))
