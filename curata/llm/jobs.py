@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, licenses, near_duplicates, packing, secrets, token_store
+from curata.llm import contamination, licenses, near_duplicates, packing, secrets, token_store, toxicity
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -66,3 +66,20 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(load(spark, tables_dir, "documents"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
+    """A model learned from the labelled documents, without the fifth that is held out."""
+    return toxicity.fit_toxicity(documents, labels.where(~held_out()))
+
+
+def held_out() -> Column:
+    """Whether a document is kept for measuring the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model learned from the labelled ones."""
+    documents = load(spark, tables_dir, "documents")
+    scored = toxicity.score_toxicity(documents.select("doc_id", "text"), toxicity_model(documents, load(spark, tables_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
