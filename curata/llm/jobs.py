@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, licenses, near_duplicates, packing, secrets, token_store, toxicity
+from curata.llm import contamination, licenses, near_duplicates, neighbours, packing, secrets, token_store, toxicity
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = load(spark, tables_dir, "documents")
     scored = toxicity.score_toxicity(documents.select("doc_id", "text"), toxicity_model(documents, load(spark, tables_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

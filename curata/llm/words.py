@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text whose words are held at a time; a longer single text is still taken whole.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 _ALL = np.arange(256)
 #: Everything but ASCII white space makes words.
