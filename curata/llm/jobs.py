@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, licenses, near_duplicates, neighbours, packing, secrets, token_store, toxicity
+from curata.llm import contamination, licenses, near_duplicates, neighbours, packing, repeated_passages, secrets, token_store, toxicity
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -88,3 +88,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return neighbours.nearest_neighbours(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur again."""
+    cut = repeated_passages.remove_repeated_passages(load(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
