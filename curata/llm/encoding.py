@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
 #: Characters of text whose ids one encoder remembers before it starts afresh.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 12_000_000
 
 #: Stands between pieces that are encoded together; pieces that hold it are encoded alone.
 MARK = "\x01"
@@ -82,3 +83,9 @@ class TextEncoder:
             else:
                 out.append(np.frombuffer(head + b"".join(rest), dtype=self.width))
         return out
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """An encoder that the tasks of one worker share, with the pieces it remembers."""
+    return TextEncoder(tokenizer_json)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.llm.encoding import TextEncoder
+from curata.llm.encoding import text_encoder
 from curata.session import fresh_dir
 
 TEXTS_AT_ONCE = 128
@@ -93,7 +93,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
     ones cut at multiples of ``capacity``.  A null text counts as empty."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json)
         for batch in batches:
             rows = []
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.elias_fano import EliasFano, encode
-from curata.llm.encoding import TextEncoder
+from curata.llm.encoding import text_encoder
 
 #: A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 1 << 20
@@ -48,7 +48,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, shard = text_encoder(tokenizer_json), TaskContext.get().partitionId()
         width = encoder.width if end_id < 1 << 8 * encoder.width.itemsize else np.dtype("<u4")
         end = np.array([end_id], dtype=width)
         doc_ids, ids, held, number = [], [], 0, 0
