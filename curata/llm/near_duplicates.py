@@ -5,7 +5,7 @@ then share shingles near the front, so each document posts only a prefix of its
 the shingles there are common and candidates would be many, the prefix is lengthened by some more,
 and a pair must share as many more before it is compared in full.
 
-Of the documents that share a posted shingle each is first compared with only two others.  That
+Of the documents that share a posted shingle each is first compared with only a few others.  That
 links most large groups of copies.  Then all pairs that are still apart are compared, so no link
 between groups is lost and no group is ever expanded into all its pairs.
 """
@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.components import components
@@ -32,6 +32,8 @@ COUNTERS = 1 << 20
 _COUNTERS_A_ROW = 1 << 14
 #: The most shared shingles that are asked for before documents are compared.
 MOST_MATCHES = 4
+#: Sets that a set meets by chance for each shingle, before whole groups are compared.
+MET_BY_CHANCE = 6
 #: Bits of the filter for documents whose shingles a comparison needs.
 FILTER_BITS = 1 << 24
 
@@ -124,9 +126,11 @@ def _post_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.mapInArrow(post, _POSTED)
 
 
-def _may_link(size_a, place_a, matches_a, size_b, place_b, matches_b, least):
+def _may_link(size_a, place_a, matches_a, size_b, place_b, matches_b, least=F.least):
     """Whether two documents that share a shingle at these places can be similar: what follows the
     places, and the matches that may come before, must suffice for the overlap they need."""
+    size_a, place_a, matches_a = (F.col(x) if isinstance(x, str) else x for x in (size_a, place_a, matches_a))
+    size_b, place_b, matches_b = (F.col(x) if isinstance(x, str) else x for x in (size_b, place_b, matches_b))
     over, under = SIMILAR
     needed = over * (size_a + size_b)
     return (over + under) * (least(size_a - place_a, size_b - place_b) + least(matches_a, matches_b) - 1) >= needed
@@ -228,28 +232,52 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     links = _stored(links, "links")
     labels = components(links)
 
-    apart = _stored(_pairs_apart(shared, labels), "pairs")
-    if not apart.isEmpty():
-        more = _similar(apart, docs, sets.where("node is not null"))
-        labels = components(labels.toDF("a", "b").union(more))
+    for choose in (_chance_pairs, _all_pairs):
+        pairs = _stored(choose(_still_apart(shared, labels)), "pairs")
+        if not pairs.isEmpty():
+            more = _stored(_similar(pairs, docs, sets.where("node is not null")), "links")
+            labels = labels if more.isEmpty() else components(labels.toDF("a", "b").union(more))
     grouped = sets.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = _stored(grouped, "groups")
     lowest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(lowest, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _pairs_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of sets in different groups that share enough posted shingles."""
+def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The posted shingles that sets of different groups hold, with each set's group as ``label``
+    and one of the groups as ``main``."""
     labelled = shared.drop("first", "previous").join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    # Within a shingle, sets of its main group need comparing only with the others.
     main = labelled.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main <> other")
-    mixed = labelled.join(main.drop("other"), "shingle")
-    columns = ("node", "size", "place", "matches", "label")
-    a = mixed.where("label <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
-    b = mixed.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    return labelled.join(main.drop("other"), "shingle")
+
+
+_POSTING = ("node", "size", "place", "matches", "label")
+
+
+def _chance_pairs(apart: DataFrame) -> DataFrame:
+    """For each shingle, sets that come close to each other in an order of its own.
+
+    A set that belongs to a large group meets many of its members in this way, so that few sets
+    are left to compare with whole groups.
+    """
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "node"), "node")
+    met = []
+    for k in range(1, MET_BY_CHANCE + 1):
+        before = {c: F.lag(c, k).over(order) for c in _POSTING}
+        fits = _may_link("size", "place", "matches", *(before[c] for c in _POSTING[1:4]))
+        met.append(F.when((F.col("label") != before["label"]) & fits, before["node"]))
+    pairs = apart.select("node", F.array_compact(F.array(*met)).alias("met")).select("node", F.explode("met").alias("other"))
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _all_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs of sets that share enough posted shingles."""
+    # Within a shingle, sets of its main group need comparing only with the others.
+    a = apart.where("label <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in _POSTING))
+    b = apart.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in _POSTING))
     once = (F.col("label_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
-    fits = _may_link(*(F.col(f"{c}_{side}") for side in "ab" for c in columns[1:4]), F.least)
-    pairs = a.join(b, "shingle").where((F.col("label_a") != F.col("label_b")) & once & fits)
-    ends = (F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-    counted = pairs.groupBy(*ends).agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
+    fits = (F.col("label_a") != F.col("label_b")) & _may_link(*(f"{c}_{side}" for side in "ab" for c in _POSTING[1:4]))
+    ends = F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")
+    counted = a.join(b, "shingle").where(fits & once).groupBy(*ends)
+    counted = counted.agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
     return counted.where("n >= needed").select("a", "b")

@@ -27,7 +27,7 @@ FILTER_BITS = 1 << 26
 #: Ranges of suffixes for each partition of a shuffle.
 RANGES_A_PARTITION = 4
 #: Bytes of text around suffixes that are compared at a time; those that begin alike stay together.
-COMPARED_BYTES = 4 << 20
+COMPARED_BYTES = 1 << 20
 
 _SUFFIX = "range int, suffix binary, before binary, passages int, document long, start long"
 
@@ -85,10 +85,16 @@ def _mark_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         data = np.frombuffer(text.buffers()[2], np.uint8)
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
         count = rows.column("passages").to_numpy()
-        row = np.repeat(np.arange(len(count)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        at = offsets[row] + nth
-        hashes = ByteHashes(data).of(at, at + length)
+        row = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        first = np.cumsum(count) - count
+        nth = (np.arange(len(row)) - np.repeat(first, count)).astype(np.int32)
+        hashes = np.empty(len(row), dtype=np.uint64)
+        # Many suffixes may begin alike, so their passages are hashed some at a time.
+        for i in range(0, len(count), 1024):
+            j = min(i + 1024, len(count)) - 1
+            a, b = first[i], first[j] + count[j]
+            at = offsets[row[a:b]] - offsets[i] + nth[a:b]
+            hashes[a:b] = ByteHashes(data[offsets[i] : offsets[j + 1]]).of(at, at + length)
         order = np.argsort(hashes)
         same = hashes[order[1:]] == hashes[order[:-1]]
         again = np.zeros(len(row) + 2, dtype=bool)
