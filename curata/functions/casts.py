@@ -17,6 +17,7 @@ TRIMMED_CHARS = "".join(chr(i) for i in range(0x21)) + chr(0x7F)
 # A decimal number with optional sign, fraction and exponent, optionally ending in f, F, d or D;
 # or not-a-number and infinities in any case, with optional sign.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?|(?i:nan|inf|infinity))$"
+NOT_A_NUMBER = r"^[+-]?(?i:nan)$"
 # An integer flag: sign, digits and an optional point with digits, or a point and digits.
 FLAG_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -35,7 +36,8 @@ def lenient_float(col: Column | str) -> Column:
     """
     t = trim_controls(col)
     return (
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("float"))
+        F.when(t.rlike(NOT_A_NUMBER), F.lit(float("nan")).cast("float"))  # a cast knows it only without a sign
+        .when(t.rlike(NUMBER_PATTERN), t.try_cast("float"))
         .otherwise(F.lit(None).cast("float"))
     )
 

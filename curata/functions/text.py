@@ -24,7 +24,7 @@ def is_present(col: Column | str) -> Column:
 
 def normalise_code(col: Column | str) -> Column:
     """Area codes as written vary in case and padding: trim and upper-case; blank becomes null."""
-    t = F.upper(F.trim(_c(col)))
+    t = F.upper(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

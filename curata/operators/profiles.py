@@ -6,14 +6,14 @@ sends at most one row per group across the shuffle whatever the skew of the grou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions.casts import lenient_float, lenient_int
 from curata.functions.text import is_present, normalise_code, uprn_form
-from curata.operators.route import ROUTE, route_column
+from curata.operators.route import ROUTE, ROUTES, route_column
 from curata.plans.curation import area_is_finite
 from curata.schema import (
     ADMIN_AREA,
@@ -204,9 +204,12 @@ def load_audit(listing_objects: DataFrame, records: DataFrame, curated: DataFram
     )
 
 
-def rejected_rows(records: DataFrame) -> DataFrame:
+def rejected_rows(records: DataFrame, minimum: float = 80.0, routes: Mapping[str, str] = ROUTES, across: bool = False) -> DataFrame:
     """Every record the curation drops, with the first rule that drops it.
 
+    ``minimum`` and ``routes`` are the curation's; with ``across`` it keeps one row per property
+    over all objects instead of one in each.
+
     Reasons in order: missing_required, area_unparseable, below_threshold, duplicate_in_object,
     unrouted_type.  The first line of each (object, uprn) group among the large records is a
     ``min(row_no)`` aggregation, combined on each task before the shuffle, so a group holding a
@@ -219,7 +222,7 @@ def rejected_rows(records: DataFrame) -> DataFrame:
         SOURCE_COLUMN, POSITION_COLUMN, UPRN, PROPERTY_TYPE,
         present.alias("_present"), area.alias("_area"),
     )
-    large_test = F.col("_present") & (F.col("_area") >= 80)
+    large_test = F.col("_present") & (F.col("_area") >= minimum)
     small = flagged.filter(~F.coalesce(large_test, F.lit(False))).select(
         SOURCE_COLUMN, POSITION_COLUMN,
         F.when(~F.col("_present"), "missing_required")
@@ -228,16 +231,17 @@ def rejected_rows(records: DataFrame) -> DataFrame:
         .alias("reason"),
     )
     large = flagged.filter(large_test)
-    firsts = large.groupBy(SOURCE_COLUMN, UPRN).agg(F.min(POSITION_COLUMN).alias("_first"))
-    joined = large.alias("l").join(
-        firsts.alias("f"),
-        (F.col(f"l.{SOURCE_COLUMN}") == F.col(f"f.{SOURCE_COLUMN}")) & F.col(f"l.{UPRN}").eqNullSafe(F.col(f"f.{UPRN}")),
-    )
+    place = F.struct(SOURCE_COLUMN, POSITION_COLUMN)
+    firsts = large.groupBy(*([] if across else [SOURCE_COLUMN]), UPRN).agg(F.min(place).alias("_first"))
+    same = F.col(f"l.{UPRN}").eqNullSafe(F.col(f"f.{UPRN}"))
+    if not across:
+        same = (F.col(f"l.{SOURCE_COLUMN}") == F.col(f"f.{SOURCE_COLUMN}")) & same
+    joined = large.alias("l").join(firsts.alias("f"), same)
     dup = joined.select(
         F.col(f"l.{SOURCE_COLUMN}").alias(SOURCE_COLUMN),
         F.col(f"l.{POSITION_COLUMN}").alias(POSITION_COLUMN),
-        F.when(F.col(f"l.{POSITION_COLUMN}") > F.col("_first"), "duplicate_in_object")
-        .when(route_column(f"l.{PROPERTY_TYPE}").isNull(), "unrouted_type")
+        F.when(F.struct(f"l.{SOURCE_COLUMN}", f"l.{POSITION_COLUMN}") > F.col("_first"), "duplicate_in_object")
+        .when(route_column(f"l.{PROPERTY_TYPE}", routes).isNull(), "unrouted_type")
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
     return small.unionByName(dup)

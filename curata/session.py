@@ -63,12 +63,14 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) ->
     }
 
 
-def apply_scale_settings(spark: SparkSession, input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> None:
+def apply_scale_settings(spark: SparkSession, input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str | None]:
     """Set ``scale_settings`` on the session, leaving any shuffle partition count that is
-    already larger in place."""
+    already larger in place.  Returns what the settings were."""
     settings = scale_settings(input_bytes, partition_bytes)
     current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if current > int(settings["spark.sql.shuffle.partitions"]):
         settings["spark.sql.shuffle.partitions"] = str(current)
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
+    return before

@@ -2,8 +2,7 @@
 
 A merge replaces every target row whose key appears among the given keys with the new rows and
 keeps the rest.  Rows are spread over ``buckets`` partitions by a hash of their key, so a merge
-reads and rewrites only the buckets its keys fall in (the whole table, once, when most buckets
-are touched): the new content of those buckets is
+reads and rewrites only the buckets its keys fall in: the new content of those buckets is
 written to a new version folder, and each touched partition of the catalog table is then
 pointed at its new folder (or dropped when it ended up empty).  Untouched buckets keep their
 files, so the cost of a merge follows the size of the batch's buckets, not of the table.
@@ -53,7 +52,7 @@ def _buckets_in(spark: SparkSession, path: str) -> set[int]:
 
 
 def _create(spark: SparkSession, table: str, rows: DataFrame, path: str) -> None:
-    rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(path)
+    rows.repartition(BUCKET).write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(path)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(table)
@@ -85,26 +84,16 @@ def replace_keys(
     touched = sorted(r[0] for r in key_set.select(bucket_of(key_columns, buckets)).distinct().collect())
     if not touched:
         return
-    # Rewrite the touched buckets only; when most buckets are touched, rewrite the whole table
-    # in one go and register it afresh, which costs a few catalog calls instead of one per bucket.
-    whole = 2 * len(touched) > buckets
-    old = current if whole else current.filter(F.col(BUCKET).isin(touched))
+    # The table stays registered throughout: a merge that stops halfway leaves every bucket with
+    # either its old or its new rows, and a retry brings the rest up to date.
+    old = current.filter(F.col(BUCKET).isin(touched))
     matches = None
     for c in key_columns:
         cond = old[c].eqNullSafe(key_set[c])
         matches = cond if matches is None else matches & cond
     kept = old.join(key_set, matches, "left_anti")
     merged = kept.unionByName(staged.select(*current.columns))
-    if whole:
-        merged.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
-        # The table is external: dropping its entry leaves every version folder in place.
-        spark.sql(f"DROP TABLE {table}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{version_path}'")
-        spark.catalog.recoverPartitions(table)
-        log.info("merged into %s: whole table rewritten", table)
-        return
-    merged.write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
+    merged.repartition(BUCKET).write.mode("errorifexists").option("compression", "snappy").partitionBy(BUCKET).parquet(version_path)
     written = _buckets_in(spark, version_path)
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for b in touched:

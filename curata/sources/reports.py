@@ -42,11 +42,11 @@ def late_uploads(listing: DataFrame, grace_days: int = 30) -> DataFrame:
     )
     batch_end = F.add_months(month_start, 1).cast("timestamp_ntz")
     # Wall-clock difference of the two zone-less times; the session time zone plays no part.
-    late_seconds = F.floor((wall_micros("last_modified") - wall_micros("batch_end")) / F.lit(1_000_000))
+    late, day = wall_micros("last_modified") - wall_micros("batch_end"), 86_400_000_000
     return (
         objects.select("object_key", batch_end.alias("batch_end"), "last_modified")
-        .filter(late_seconds > grace_days * 86400)
-        .withColumn("days_late", F.floor(late_seconds / 86400).cast("int"))
+        .filter(late > grace_days * day)
+        .withColumn("days_late", F.floor(late / day).cast("int"))
     )
 
 

@@ -122,15 +122,9 @@ def test_dedup_across_objects_option(spark):
 
 
 def test_small_property_frames(spark):
-    # Two small property frames, values as raw text, made up for this test.
-    df1 = frame(spark, [
-        record("df1", 1, uprn="12345", property_type="flat", total_floor_area="100", total_floor_area_known="1"),
-        record("df1", 2, uprn="12345", property_type="house", total_floor_area="150", total_floor_area_known="1"),
-    ])
-    df2 = frame(spark, [
-        record("df2", 1, uprn="1234567", property_type="flat", total_floor_area="44", total_floor_area_known="0"),
-        record("df2", 2, uprn="123456", property_type="house", total_floor_area="17", total_floor_area_known="0"),
-    ])
+    # One object repeats a property; the other holds only small ones.
+    df1 = frame(spark, [_area("df1", 1, "7001", "92.5"), _area("df1", 2, "7001", "133", ptype="house")])
+    df2 = frame(spark, [_area("df2", 1, "8110", "31"), _area("df2", 2, "8111", "62.75", ptype="house")])
     both = union_all([df1, df2])
     assert both.count() == 4 and both.columns == df1.columns
     routed = split_by(both)

@@ -58,10 +58,10 @@ def test_list_missing_root_raises(spark, tmp_path):
 
 
 def test_classify_files(spark):
-    names = ["file1.csv", "file2.xlsx", "file3.csv", "file4.txt", "U.CSV", "x.csv.gz", "dir/"]
+    names = ["may.csv", "summary.xlsx", "june/b 7.csv", "readme.txt", "U.CSV", "x.csv.gz", "dir/"]
     df = spark.createDataFrame([(n,) for n in names], "object_key string")
     got = [(r.object_key, r.kind) for r in classify_files(df).collect()]
-    assert got == [("file1.csv", "csv"), ("file2.xlsx", "xlsx"), ("file3.csv", "csv")]
+    assert got == [("may.csv", "csv"), ("summary.xlsx", "xlsx"), ("june/b 7.csv", "csv")]
 
 
 def test_read_csv_objects_binds_header_and_numbers_rows(spark, landing):
@@ -77,13 +77,14 @@ def test_read_csv_objects_binds_header_and_numbers_rows(spark, landing):
     assert got[("incoming/b/x.csv", 1)].notes == 'x "y", z\nsecond line'
 
 
-def test_read_skips_corrupt_file(spark, landing):
+def test_a_corrupt_file_fails_the_read_by_name(spark, landing):
     # A deliberately corrupted gzip file, made up for this test.
     _write(f"{landing}/incoming/c/bad.csv.gz", b"\x1f\x8bnot really gzip", mode="wb")
     with open(f"{landing}/incoming/c/good.csv.gz", "wb") as fh:
         fh.write(gzip.compress((HEADER + _line("c9", "9", "99")).encode()))
-    rows = read_csv_objects(spark, landing, paths=["incoming/c/bad.csv.gz", "incoming/c/good.csv.gz"]).collect()
-    assert [r.certificate_id for r in rows] == ["c9"]
+    with pytest.raises(Exception, match=r"bad\.csv\.gz"):
+        read_csv_objects(spark, landing, paths=["incoming/c/bad.csv.gz", "incoming/c/good.csv.gz"]).collect()
+    assert [r.certificate_id for r in read_csv_objects(spark, landing, paths=["incoming/c/good.csv.gz"]).collect()] == ["c9"]
 
 
 def _listing(spark, rows):
@@ -146,7 +147,7 @@ def test_folder_job_end_to_end(spark, tmp_path):
         with pytest.raises(HeaderMismatch):
             curate_folder(spark, root)
         result = curate_folder(spark, root, header_policy="quarantine", report_root=str(tmp_path / "reports"))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        assert {k: spark.conf.get(k) for k in keys} == saved
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
@@ -162,10 +163,10 @@ def test_folder_job_end_to_end(spark, tmp_path):
 def test_same_schema_for_frames(spark):
     from curata.sources.headers import same_schema
 
-    cols = "id bigint, name string, property_type string, total_floor_area string, total_floor_area_known string, uprn string"
-    df1 = spark.createDataFrame([(1, "Alice", "flat", "100", "1", "12345")], cols)
-    df2 = spark.createDataFrame([(3, "Charlie", "flat", "44", "0", "1234567")], cols)
-    df3 = spark.createDataFrame([("alice@test.com", 1)], "email string, user_id bigint")
+    cols = "uprn string, tenure string, habitable_rooms int"
+    df1 = spark.createDataFrame([("7001", "rented", 4)], cols)
+    df2 = spark.createDataFrame([("8110", "owned", 2)], cols)
+    df3 = spark.createDataFrame([("7001", 4)], "uprn string, habitable_rooms int")
     assert same_schema([df1, df2]) and same_schema([])
     assert not same_schema([df1, df2, df3])
     assert not same_schema([df1, df1.select(*reversed(df1.columns))])
