@@ -19,12 +19,13 @@ from curata.sinks.merge import read_table
 from curata.operators import analytics, clusters, impute, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
+from curata.operators.history import property_history as history_of
 from curata.operators.route import ROUTE, route_column
-from curata.plans import incremental, job
+from curata.plans import deliveries as delivery_runs, incremental, job
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
 from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
 from curata.session import fresh_dir
-from curata.sources import headers, listing as listing_ops, records as record_ops, reports
+from curata.sources import deliveries, headers, listing as listing_ops, records as record_ops, reports
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ def partitioned_write_by_area(spark: SparkSession, tables_dir: str, database: st
     catalog_ops.apply_changes(
         spark, database, {t: f"{root}/{t}" for t in moved}, moved, {t: (ADMIN_AREA,) for t in moved}
     )
-    stored = sinks.read_outputs(spark, root, schema=moved["flats"])
+    stored = sinks.read_outputs(spark, root, schema=moved["flats"], partitioned=True)
     return stored.groupBy(ROUTE, ADMIN_AREA).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -418,3 +419,32 @@ def energy_rating_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reused_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Certificate references found in more than one object."""
     return profiles.reused_certificates(_records(spark, tables_dir))
+
+
+# --- deliveries whose files bring their own columns ----------------------------------------
+
+
+def scan_files_by_own_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every delivered CSV file, with the columns that its header names."""
+    return deliveries.file_records(deliveries.load_files(tables.load(spark, tables_dir, "delivery_files")))
+
+
+def failed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered CSV files that could not be loaded, each with the reason."""
+    return deliveries.failed_files(deliveries.load_files(tables.load(spark, tables_dir, "delivery_files")))
+
+
+def curate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate every delivery on its own, store its routes with all its columns, and return the
+    routed records.  Reports of failed deliveries and files are stored beside the outputs."""
+    root = fresh_dir(spark, "deliveries")
+    files = tables.load(spark, tables_dir, "delivery_files")
+    result = delivery_runs.curate_deliveries(spark, files, f"{root}/stored", f"{root}/work")
+    result.failed_deliveries.write.parquet(f"{root}/reports/deliveries")
+    result.failed_files.write.parquet(f"{root}/reports/files")
+    return result.curated
+
+
+def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each property's type, floor area and energy rating stood."""
+    return history_of(_records(spark, tables_dir))

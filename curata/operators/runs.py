@@ -33,15 +33,3 @@ def last_success(runs: DataFrame, job_name: str = DEFAULT_JOB) -> DataFrame:
     return runs.filter((F.col("job_name") == job_name) & (F.col("status") == "SUCCEEDED")).agg(
         F.max("started_at").alias("since")
     )
-
-
-def unfinished_since(runs: DataFrame, job_name: str = DEFAULT_JOB) -> DataFrame:
-    """Runs after the last success that did not succeed: failed, stopped, timed out or still
-    marked running (abandoned)."""
-    mark = last_success(runs, job_name).scalar()
-    return (
-        distinct_runs(runs)
-        .filter(F.col("job_name") == job_name)
-        .filter(mark.isNull() | (F.col("started_at") > mark))
-        .filter(F.col("status") != "SUCCEEDED")
-    )

@@ -3,10 +3,10 @@
 * ``incremental_run`` curates only the objects uploaded since the start of the last successful
   run and appends their rows; the run is recorded in a run log so the next run starts after it,
   and a failed run is recorded as failed, which never moves the restart point.
-* Resumable output keeps each restart point's rows in their own ``batch=<tag>`` folder under a
-  route.  A run rewrites only its own batch folder (dynamic partition overwrite), so restarting
-  after an interrupted run replaces whatever partial output it left, exactly once, and the
-  folders of earlier successful runs are never touched.
+* Resumable output keeps each restart point's rows in their own ``batch-<tag>`` folder under a
+  route.  A run rewrites only its own batch folder, so restarting after an interrupted run
+  replaces whatever partial output it left, exactly once, and what other runs stored is never
+  touched.  ``read_outputs`` and the catalog tables read these folders with the rest.
 * ``merge_by_source`` upserts a batch into a catalog table keyed by object: re-processing an
   object replaces its rows, so reruns and re-uploads never double the output.
 """
@@ -20,7 +20,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from curata.operators.route import ROUTE
@@ -33,7 +32,6 @@ from curata.sources.listing import readable_csv_objects
 
 log = logging.getLogger(__name__)
 
-BATCH = "batch"
 RUN_LOG_SCHEMA = (
     "run_id bigint, job_name string, attempt int, trigger_type string, started_at timestamp_ntz, "
     "finished_at timestamp_ntz, status string, bucket string, error_message string, arguments string"
@@ -63,7 +61,7 @@ def record_run(spark: SparkSession, run_log: str, job_name: str, started_at, sta
 
 def batch_tag(since) -> str:
     """Folder tag of a restart point: the start time of the last success, or 'all'."""
-    return "all" if since is None else "since-" + since.strftime("%Y%m%dT%H%M%S")
+    return "all" if since is None else "since-" + since.strftime("%Y%m%dT%H%M%S.%f")
 
 
 def restart_point(history: DataFrame, job_name: str = DEFAULT_JOB):
@@ -71,19 +69,27 @@ def restart_point(history: DataFrame, job_name: str = DEFAULT_JOB):
     return last_success(history, job_name).first()["since"]
 
 
-def pending_objects(listing: DataFrame, since) -> DataFrame:
-    """Readable objects uploaded strictly after ``since`` (all of them when it is None).
+def pending_objects(listing: DataFrame, since, until=None) -> DataFrame:
+    """Readable objects uploaded strictly after ``since`` (all of them when it is None) and not
+    after ``until``, where given.
 
-    The restart time is a literal, so the filter reaches the listing scan."""
+    The times are literals, so the filter reaches the listing scan."""
     objects = readable_csv_objects(listing)
     if since is not None:
         objects = objects.filter(F.col("last_modified") > F.lit(since).cast("timestamp_ntz"))
+    if until is not None:
+        objects = objects.filter(F.col("last_modified") <= F.lit(until).cast("timestamp_ntz"))
     return objects.select(SOURCE_COLUMN, "last_modified", "size_bytes")
 
 
+def batch_folder(output_root: str, route: str, tag: str) -> str:
+    """Where a batch's rows of one route are stored."""
+    return f"{output_root.rstrip('/')}/{route}/batch-{tag}"
+
+
 def write_batch(routed: DataFrame, output_root: str, tag: str, routes) -> list[dict]:
-    """Write each route's rows into ``<output_root>/<route>/batch=<tag>/``, replacing that
-    folder only; folders of other batches stay as they are."""
+    """Write each route's rows into the batch's folder, replacing that folder only, also when
+    there are no rows; folders of other batches stay as they are."""
     routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r[ROUTE]: r["n"] for r in routed.groupBy(ROUTE).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -91,14 +97,12 @@ def write_batch(routed: DataFrame, output_root: str, tag: str, routes) -> list[d
         for route in routes:
             rows = int(counts.get(route, 0))
             files = files_for(rows)
-            part = routed.filter(F.col(ROUTE) == route).select(*output_columns(routed), F.lit(tag).alias(BATCH))
+            part = routed.filter(F.col(ROUTE) == route).select(*output_columns(routed))
             (
                 to_files(part, files).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
                 .option("compression", COMPRESSION)
                 .option("maxRecordsPerFile", 0)
-                .partitionBy(BATCH)
-                .parquet(f"{output_root.rstrip('/')}/{route}")
+                .parquet(batch_folder(output_root, route, tag))
             )
             summary.append({"route": route, "rows_written": rows, "files_planned": files})
         return summary
@@ -116,8 +120,8 @@ def incremental_run(
     job_name: str = DEFAULT_JOB,
     spec: CurationSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Curate the objects uploaded since the last success into their batch folder and record
-    the run.  Returns the curated rows of this run (with object key and position).
+    """Curate the objects uploaded between the last success and this run's start into their batch
+    folder and record the run.  Returns the curated rows of this run (with object key and position).
 
     Re-running after a failure uses the same restart point and so the same batch folder, which
     the rewrite replaces: the stored rows since the last success are each stored once.
@@ -125,7 +129,7 @@ def incremental_run(
     started = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
     try:
         since = restart_point(run_history(spark, runs, run_log), job_name)
-        objects = pending_objects(listing, since)
+        objects = pending_objects(listing, since, started)
         loaded = records.select(*RECORD_COLUMNS).join(objects.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_semi")
         curated = clean_and_split(loaded, spec)
         write_batch(curated, output_root, batch_tag(since), tuple(spec.routes))
@@ -139,17 +143,15 @@ def incremental_run(
 def stored_batch(spark: SparkSession, output_root: str, tag: str, routes, schema) -> DataFrame:
     """The rows stored for one batch tag, labelled with their route.
 
-    Each route folder is read with a filter on its batch column, which prunes the other batch
-    folders; a batch that stored no rows for a route (no folder) contributes nothing.
+    A route that the batch has not stored contributes nothing.
     """
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
     frames = []
     for r in routes:
         try:
-            stored = spark.read.schema(with_batch).parquet(f"{output_root}/{r}")
+            stored = spark.read.schema(schema).parquet(batch_folder(output_root, r, tag))
         except AnalysisException:
-            stored = spark.createDataFrame([], with_batch)
-        frames.append(stored.filter(F.col(BATCH) == tag).select(F.lit(r).alias(ROUTE), *schema.fieldNames()))
+            stored = spark.createDataFrame([], schema)
+        frames.append(stored.select(F.lit(r).alias(ROUTE), *schema.fieldNames()))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -11,7 +11,7 @@ writer never opens more files than planned.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -133,14 +133,17 @@ def read_outputs(
     output_root: str,
     routes: Sequence[str] = tuple(ROUTES),
     schema: T.StructType | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """The rows stored under ``<output_root>/<route>/``, labelled with their route.
 
-    Reading uses the known output schema, so partition values keep their text type.
+    Rows that incremental runs put into folders of their own are included.  With ``partitioned``,
+    folder names give the values of partition columns; reading uses the known output schema, so
+    these keep their text type.
     """
     schema = schema or curated_output_schema()
     frames = [
-        spark.read.schema(schema).parquet(f"{output_root.rstrip('/')}/{route}").select(
+        spark.read.schema(schema).option("recursiveFileLookup", not partitioned).parquet(f"{output_root.rstrip('/')}/{route}").select(
             F.lit(route).alias(ROUTE), *schema.fieldNames()
         )
         for route in routes
@@ -149,7 +152,3 @@ def read_outputs(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def route_counts(summary: Sequence[Mapping]) -> dict[str, int]:
-    return {s["route"]: s["rows_written"] for s in summary}

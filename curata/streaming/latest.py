@@ -4,7 +4,8 @@ The streaming aggregation keeps, per uprn, the best record seen so far (the mini
 ranking key: latest lodged time, then smallest object key, then smallest position) in its
 state store; in update mode each micro-batch emits the uprns whose best record changed, and
 those rows are upserted into the target table by uprn.  Replaying records cannot change a
-minimum, so replays change nothing, and the final table is independent of arrival order.
+minimum, and every new row is ranked against the stored one, so replays change nothing, also
+under a new checkpoint, and the final table is independent of arrival order.
 
 The state holds one row per property ever seen.  For large state, run the query with Spark's
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass`` set to
@@ -15,21 +16,17 @@ start), which keeps it on local disk and checkpoints it incrementally.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curata.operators.latest import LATEST_COLUMNS, rank_key, with_lodged
+from curata.operators.latest import latest_per_uprn, pick_latest
 from curata.schema import UPRN
-from curata.sinks.merge import upsert_batch
+from curata.session import cut_lineage
+from curata.sinks.merge import read_table, upsert_batch
 
 
 def latest_updates(records: DataFrame) -> DataFrame:
     """Per uprn, the best record so far, as a streaming (or batch) aggregation."""
-    payload = [c for c in LATEST_COLUMNS if c != UPRN]
-    best = with_lodged(records).groupBy(UPRN).agg(
-        F.min(F.struct(rank_key().alias("rank"), F.struct(*payload).alias("row"))).alias("best")
-    )
-    return best.select(UPRN, *[F.col(f"best.row.{c}").alias(c) for c in payload])
+    return latest_per_uprn(records)
 
 
 def start_latest_per_uprn(
@@ -43,6 +40,11 @@ def start_latest_per_uprn(
     """Start upserting the latest record per uprn into catalog table ``table``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if session.catalog.tableExists(table):
+            batch = cut_lineage(batch)
+            stored = read_table(session, table).join(batch.select(UPRN), UPRN, "left_semi")
+            batch = pick_latest(batch.unionByName(stored))
         upsert_batch(spark, table, batch, [UPRN], f"{versions_root.rstrip('/')}/v{batch_id:08d}")
 
     writer = (

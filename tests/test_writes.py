@@ -139,7 +139,7 @@ def test_repeat_runs(spark, tiny_dir):
 def test_incremental_and_merge(spark, small_dir):
     inc = jobs.incremental_clean_and_split(spark, small_dir)
     full = jobs.clean_and_split_first_line(spark, small_dir)
-    assert _rows(inc) <= _rows(full) or not inc.count()
+    assert _rows(inc) <= _rows(full)
     merged = jobs.merge_rerun_by_source(spark, small_dir)
     assert _rows(merged) == _rows(full)
 
