@@ -36,8 +36,10 @@ MOST_MATCHES = 4
 MET_BY_CHANCE = 6
 #: Bits of the filter for documents whose shingles a comparison needs.
 FILTER_BITS = 1 << 24
+#: 64-bit columns of a set's signature.
+SIGNATURE = tuple(f"bits_{k}" for k in range(8))
 
-_SETS = "doc_id long, node long, n_shingles long, block int, counts binary"
+_SETS = f"doc_id long, node long, n_shingles long, {', '.join(f'{c} long' for c in SIGNATURE)}, block int, counts binary"
 _POSTED = "shingle long, node long, size long, place long, matches long"
 _SHARED = f"{_POSTED}, first long, previous long"
 
@@ -61,8 +63,21 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
 
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, where every shingle turns one bit over.
+
+    Two sets differ in at least as many shingles as their signatures differ in bits.
+    """
+    width = 64 * len(SIGNATURE)
+    place = np.repeat(np.arange(len(sets)) * width, [len(s) for s in sets])
+    place += (np.concatenate(sets) >> np.uint64(40)).astype(np.int64) % width
+    turned = np.bincount(place, minlength=len(sets) * width).astype(np.uint8) & 1
+    return np.packbits(turned).view(np.int64).reshape(len(sets), -1)
+
+
 def _write_sets(docs: DataFrame, path: str) -> None:
-    """One row per document with its set's number and size, and each task's counts of shingles."""
+    """One row per document with its set's number, size and signature, and each task's counts of
+    shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
@@ -71,16 +86,17 @@ def _write_sets(docs: DataFrame, path: str) -> None:
             counts += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
             nodes = [_node(s) if len(s) else None for s in found]
             n = part.num_rows
-            columns = [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(map(len, found), pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+            columns = [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(map(len, found), pa.int64())]
+            columns += [*map(pa.array, _signatures(found).T), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
         if counts.any():
             rows = counts.astype("<u4").reshape(-1, _COUNTERS_A_ROW)
             n = len(rows)
-            columns = [pa.nulls(n, pa.int64())] * 3 + [pa.array(range(n), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())]
+            columns = [pa.nulls(n, pa.int64())] * (3 + len(SIGNATURE)) + [pa.array(range(n), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-    schema = pa.schema(list(zip(("doc_id", "node", "n_shingles", "block", "counts"), kinds, strict=True)))
+    longs = [(c, pa.int64()) for c in ("doc_id", "node", "n_shingles", *SIGNATURE)]
+    schema = pa.schema([*longs, ("block", pa.int32()), ("counts", pa.binary())])
     docs.mapInArrow(sets, _SETS).write.parquet(path)
 
 
@@ -171,11 +187,11 @@ def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs of nodes a, b whose shingles are similar enough."""
     spark = docs.sparkSession
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").withColumn("slot", _slot("doc_id"))
+    holders = distinct.select("node", "doc_id").join(nodes, "node").withColumn("slot", _slot("doc_id"))
     # A filter of fixed size spares most other documents the work; the join below is exact.
     rows = holders.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     needed = np.zeros((FILTER_BITS // 32768 + 1, 4096), dtype=np.uint8)
@@ -224,18 +240,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     _write_sets(docs, path)
     written = spark.read.schema(_SETS).parquet(path)
     sets = written.where("block is null").select("doc_id", "node", "n_shingles")
+    distinct = written.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in SIGNATURE))
+    distinct = _stored(distinct, "distinct-sets")
     counts = _read_counts(written.where("block is not null").select("block", "counts"))
 
     shared = _stored(_find_shared(_post_prefixes(docs, counts)), "shared-shingles")
     tries = reduce(DataFrame.union, (shared.where(f"{x} is not null").select(F.least("node", x).alias("a"), F.greatest("node", x).alias("b")) for x in ("first", "previous")))
-    links = _similar(_stored(tries.distinct(), "pairs"), docs, sets.where("node is not null"))
+    links = _similar(_stored(tries.distinct(), "pairs"), docs, distinct)
     links = _stored(links, "links")
     labels = components(links)
 
     for choose in (_chance_pairs, _all_pairs):
-        pairs = _stored(choose(_still_apart(shared, labels)), "pairs")
+        pairs = _stored(choose(_still_apart(shared, labels), distinct), "pairs")
         if not pairs.isEmpty():
-            more = _stored(_similar(pairs, docs, sets.where("node is not null")), "links")
+            more = _stored(_similar(pairs, docs, distinct), "links")
             labels = labels if more.isEmpty() else components(labels.toDF("a", "b").union(more))
     grouped = sets.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = _stored(grouped, "groups")
@@ -254,7 +272,7 @@ def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
 _POSTING = ("node", "size", "place", "matches", "label")
 
 
-def _chance_pairs(apart: DataFrame) -> DataFrame:
+def _chance_pairs(apart: DataFrame, distinct: DataFrame) -> DataFrame:
     """For each shingle, sets that come close to each other in an order of its own.
 
     A set that belongs to a large group meets many of its members in this way, so that few sets
@@ -270,13 +288,18 @@ def _chance_pairs(apart: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _all_pairs(apart: DataFrame) -> DataFrame:
-    """All pairs of sets that share enough posted shingles."""
+def _all_pairs(apart: DataFrame, distinct: DataFrame) -> DataFrame:
+    """All pairs of sets that share enough posted shingles and whose signatures are close enough."""
+    apart = apart.join(distinct.drop("doc_id"), "node")
+    columns = (*_POSTING, *SIGNATURE)
     # Within a shingle, sets of its main group need comparing only with the others.
-    a = apart.where("label <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in _POSTING))
-    b = apart.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in _POSTING))
+    a = apart.where("label <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = apart.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
     once = (F.col("label_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
     fits = (F.col("label_a") != F.col("label_b")) & _may_link(*(f"{c}_{side}" for side in "ab" for c in _POSTING[1:4]))
+    over, under = SIMILAR
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SIGNATURE))
+    fits &= (under + over) * differ <= (under - over) * (F.col("size_a") + F.col("size_b"))
     ends = F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")
     counted = a.join(b, "shingle").where(fits & once).groupBy(*ends)
     counted = counted.agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
