@@ -132,7 +132,8 @@ def _post_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 least = n - -(-SIMILAR[0] * n // SIMILAR[1]) + 1
                 # Estimated candidates for each posted shingle, against the usual number.
                 cost = float(common[order[:least]].mean()) / usual
-                matches = min(MOST_MATCHES, 1 + int(cost))
+                # No more than the smallest overlap of a link, or small sets could never link.
+                matches = min(MOST_MATCHES, 1 + int(cost), n - least + 1)
                 posted = shingles[order[: least + matches - 1]]
                 k = len(posted)
                 for column, values in zip(columns, (posted.view(np.int64), np.full(k, _node(shingles)), np.full(k, n), np.arange(k), np.full(k, matches)), strict=True):
