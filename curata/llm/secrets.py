@@ -39,11 +39,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-#: Access tokens of code hosts, signed web tokens and private key headers.
+#: What follows a private key's first line: encryption headers, then base64 text.  It may be broken
+#: into lines, indented, quoted or written with escapes, and ends before the dashes of the last line.
+_KEY_BODY = (
+    r"""(?:(?:[\x20\t\r\n"'>]|\\[rn])*(?:Proc|DEK)-[A-Za-z]*(?::\x20*[A-Z0-9,]*(?:-[A-Z0-9,]*)*)?)*"""
+    r"""[A-Za-z0-9+/=\x20\t\r\n"'>\\]*"""
+)
+#: Access tokens of code hosts, signed web tokens and private keys.
 FURTHER_RULES = (
     Rule("host_token", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
 )
 
 #: The input after a text's last byte; no pattern takes it.
