@@ -6,6 +6,9 @@ suffixes that begin at anchors need sorting, about one in seventy, and of those
 whose anchor occurs again.  Sampled splitters deal the suffixes out by their leading bytes; equal
 beginnings never cross a boundary.  Each task sorts its suffixes and compares, among those that
 begin alike, all passages around them.
+
+Suffixes with a very common anchor would all meet in one task.  The passages around those are
+counted by their hashes instead, so that no task holds more than a bounded group.
 """
 
 from __future__ import annotations
@@ -28,7 +31,14 @@ FILTER_BITS = 1 << 26
 RANGES_A_PARTITION = 4
 #: Bytes of text around suffixes that are compared at a time; those that begin alike stay together.
 COMPARED_BYTES = 1 << 20
+#: The most suffixes with one anchor that are sorted and compared in one task.
+MOST_ALIKE = 1 << 14
+#: Occurrences from which a passage is marked where it is read, not by a join, and the most such
+#: passages.  Any other passage is then a small share of what is joined.
+COMMON = 1 << 12
+MOST_COMMON = 1 << 20
 
+_STRETCH = "document long, start long, stop long"
 _SUFFIX = "range int, suffix binary, before binary, passages int, document long, start long"
 
 
@@ -127,18 +137,93 @@ def _mark_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield compare(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def _numbers(df: DataFrame, column: str) -> np.ndarray:
+    """The values of a column in order."""
+    return np.sort(df.select(column).toArrow().column(0).to_numpy())
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values
+
+
+def _filter_of(df: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size that holds all values of a column, and by chance some others."""
+    slots = df.select((F.pmod(column, F.lit(FILTER_BITS)) + 1).alias("slot"))
+    rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    held = np.zeros((FILTER_BITS // 32768 + 1, 4096), dtype=np.uint8)
+    for row in rows:
+        held[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return held[1:].ravel()  # buckets of places from 1 on have numbers from 1 on
+
+
+def _may_hold(held: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = values % FILTER_BITS
+    return (held[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def _counted_spans(docs: DataFrame, anchors: np.ndarray, length: int, most_alike: int) -> DataFrame:
+    """The stretches that repeated passages with one of these anchors cover, found by counting."""
+    spark = docs.sparkSession
+
+    def passages(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Hash, document and start of each passage, in order."""
+        data, places = text_bytes(part.column("text"))
+        if len(data) < length:
+            return (np.zeros(0, dtype=np.int64),) * 3
+        hashes, _, first, last = _anchors(data, places, length)
+        keep = _among(hashes.view(np.int64), anchors)
+        first, count = first[keep], (last - first + 1)[keep]
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        text = np.searchsorted(places, at, side="right") - 1
+        return ByteHashes(data).of(at, at + length).view(np.int64), part.column("document").to_numpy()[text], at - places[text]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, "text"):
+            found = np.unique(passages(part)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], ["passage", "n"])
+
+    path = fresh_dir(spark, "repeated-passages")
+    counted = docs.select("text", F.lit(0).cast("long").alias("document")).mapInArrow(count, "passage long, n long")
+    counted.groupBy("passage").agg(F.sum("n").alias("n")).where("n > 1").write.parquet(path)
+    again = spark.read.parquet(path)
+    common = _numbers(again.where(F.col("n") > min(COMMON, most_alike)).orderBy(F.desc("n")).limit(MOST_COMMON), "passage")
+    repeated = _filter_of(again, "passage")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, "text"):
+            hashes, document, start = passages(part)
+            keep = _among(hashes, common)
+            document, start = document[keep], start[keep]
+            new = np.ones(len(start) + 1, dtype=bool)
+            new[1:-1] = (document[1:] != document[:-1]) | (start[1:] != start[:-1] + 1)
+            a, b = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(document[a]), pa.array(start[a]), pa.array(start[b] + length)], ["document", "start", "stop"])
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, "text"):
+            found = passages(part)
+            keep = _may_hold(repeated, found[0]) & ~_among(found[0], common)
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in found], ["passage", "document", "start"])
+
+    texts = docs.select("document", "text")
+    joined = texts.mapInArrow(others, "passage long, document long, start long").join(again.select("passage"), "passage")
+    return texts.mapInArrow(mark, _STRETCH).union(joined.select("document", "start", (F.col("start") + length).alias("stop")))
+
+
+def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, most_alike: int = MOST_ALIKE) -> DataFrame:
     """Stretches of ``docs`` (document, text) that repeated passages cover: document, start, stop.
-    Stretches of one document may overlap."""
+    Stretches of one document may overlap.  At most ``most_alike`` suffixes with the same anchor are
+    held together."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "repeated-anchors")
     _repeated_anchors(docs, length).write.parquet(path)
-    anchors = spark.read.parquet(path).withColumn("slot", F.pmod("anchor", F.lit(FILTER_BITS)) + 1)
-    rows = anchors.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    repeated = np.zeros((FILTER_BITS // 32768 + 1, 4096), dtype=np.uint8)
-    for row in rows:
-        repeated[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    repeated = repeated[1:].ravel()  # buckets of places from 1 on have numbers from 1 on
+    anchors = spark.read.parquet(path)
+    common = _numbers(anchors.where(F.col("n") > most_alike), "anchor")
+    anchors = anchors.where(F.col("n") <= most_alike)
+    repeated = _filter_of(anchors, "anchor")
     ranges = RANGES_A_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = anchors.agg(F.percentile_approx("lead", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] or []
     splitters = np.array(splitters, dtype=np.int64)
@@ -149,8 +234,7 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             if len(data) < length:
                 continue
             hashes, at, first, last = _anchors(data, places, length)
-            slot = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-            keep = (repeated[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+            keep = _may_hold(repeated, hashes.view(np.int64)) & ~_among(hashes.view(np.int64), common)
             at, first, last = at[keep], first[keep], last[keep]
             lead = np.zeros(len(at), dtype=np.int64)
             for i in range(7):
@@ -167,10 +251,11 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["range", "suffix", "before", "passages", "document", "start"])
 
     dealt = docs.select("document", "text").mapInArrow(suffixes, _SUFFIX).repartition("range").sortWithinPartitions("suffix")
-    return dealt.mapInArrow(lambda batches: _mark_repeats(batches, length), "document long, start long, stop long")
+    spans = dealt.mapInArrow(lambda batches: _mark_repeats(batches, length), _STRETCH)
+    return spans.union(_counted_spans(docs, common, length, most_alike)) if len(common) else spans
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, most_alike: int = MOST_ALIKE) -> DataFrame:
     """``docs`` (doc_id, text) without any byte of a ``length``-byte string that starts anywhere
     else too, in another document or the same.
 
@@ -179,7 +264,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     bytes; repeated rows are copies of each other.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("document", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed, length).groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(keyed, length, most_alike).groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, "text"):
