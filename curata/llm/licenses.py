@@ -1,9 +1,10 @@
-"""Finding licence notices in texts with a generalised suffix automaton of known notices.
+"""Finding licence texts and notices with a generalised suffix automaton of known ones.
 
-The automaton holds every run of words in any notice.  Reading a text's words through it gives
-the matching statistics: at each word, the longest run ending there that some notice holds.  Long
-runs are chained where they follow each other in both the text and one notice, and a notice counts
-as found once a chain covers enough of it.  A licence's name is a notice that must occur whole.
+The automaton holds every run of words in any notice or whole licence text, all called notices here.
+Reading a text's words through it gives the matching statistics: at each word, the longest run
+ending there that some notice holds.  Long runs are chained where they follow each other in both the
+text and one notice, and a notice counts as found once a chain covers enough of it, which in a long
+one is a long enough part at any place.  A licence's name is a notice that must occur whole.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.words import LETTERS_AND_DIGITS, parts, split_words
+from curata.llm.words import LETTERS_AND_DIGITS, parts, sequence_hashes, split_words
 
 #: Names of licences, and their labels.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Openings of public licence notices, by label.
-NOTICES = (
+#: Short public licence notices, by label.
+SHORT_NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
@@ -33,12 +36,24 @@ NOTICES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
 
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    """Label and text of each stored licence; a version follows the label in the file's name."""
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            yield file.name.removesuffix(".txt").split("-")[0], file.read_text("utf-8")
+
+
+#: Short notices and whole licence texts, by label.
+NOTICES = (*SHORT_NOTICES, *_whole_texts())
+
 #: Words in a row that a match needs to enter a chain.
 LONG_MATCH = 3
-#: Words that may stand between two matches of a chain.
+#: Words that may stand between two matches of a chain, in the text and in the notice.
 CHAIN_GAP = 10
-#: Share of a notice that a chain must cover.
+#: Share of a notice that a chain must cover; of a longer notice, the share of this many words.
 COVERED_SHARE = 0.8
+ENOUGH_WORDS = 25
 
 
 @dataclass
@@ -125,25 +140,40 @@ class NoticeFinder:
         self.vocabulary, numbers = np.unique(found.hashes, return_inverse=True)
         self.notices = [numbers[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         self.automaton = NoticeAutomaton(self.notices)
+        # A run of words matters only if it holds a name or the shortest match that can be chained.
+        bounds = [*zip(found.first[:-1], found.first[1:], strict=True)]
+        self.seeds: dict[int, list[np.ndarray]] = defaultdict(list)
+        for k, (a, b) in enumerate(bounds):
+            size = min(LONG_MATCH, b - a) if k < self.n_names else LONG_MATCH
+            self.seeds[int(size)].append(sequence_hashes(found.hashes[a:b], int(size)))
+        self.seeds = {size: np.unique(np.concatenate(of)) for size, of in self.seeds.items()}
         self.names_at = self.automaton.ending_with(dict(enumerate(self.notices[: self.n_names])))
 
     def stretches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
-        """Runs of two or more words that notices hold: text, place in it, and word numbers."""
+        """Runs of words that names or matches may be in: text, place in it, and word numbers."""
         number = np.searchsorted(self.vocabulary, hashes).clip(max=len(self.vocabulary) - 1)
         # Texts are set apart by a place that holds no word.
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
         place = np.arange(len(hashes)) + text + 1
         known = np.zeros(len(hashes) + len(first) + 1, dtype=bool)
-        known[place] = self.vocabulary[number] == hashes
+        held = np.zeros(len(hashes), dtype=bool)
+        for size, seeds in self.seeds.items():
+            if len(seeds):
+                found = sequence_hashes(hashes, size)
+                at = np.flatnonzero(seeds[np.searchsorted(seeds, found).clip(max=len(seeds) - 1)] == found)
+                for k in range(size):
+                    held[at + k] = True
+        known[place] = held
         edges = np.flatnonzero(np.diff(known)).reshape(-1, 2) + 1
-        for a, b in edges[edges[:, 1] - edges[:, 0] > 1].tolist():
+        for a, b in edges.tolist():
             i = int(np.searchsorted(place, a))
             yield int(text[i]), int(i - first[text[i]]), number[i : i + b - a].tolist()
 
     def look(self, stretches: list[tuple[int, list[int]]]) -> dict:
         """What one text holds, given its stretches in order."""
-        places, spans, named, labels, best = [], [], set(), set(), 0.0
-        chains: dict[int, list[int]] = {}  # notice: start, end of text; end in notice; words covered
+        places, found, named, best = [], [], set(), 0.0
+        # By notice, the chains that may go on: start and end in the text, end in the notice, words covered.
+        chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
         for at, words in stretches:
             runs = [*self.automaton.read(words), (0, 0)]
             for i, (state, length) in enumerate(runs[:-1]):
@@ -160,16 +190,30 @@ class NoticeFinder:
                 for t, stop in self.automaton.states[state].places:
                     if t < self.n_names:
                         continue
-                    chain = chains.get(t)
-                    if not chain or start - chain[1] > CHAIN_GAP or start < chain[1] or stop - length < chain[2]:
-                        chain = [start, end, stop, 0]
-                    chains[t] = [chain[0], end, stop, chain[3] + length]
-                    share = min(1.0, chains[t][3] / len(self.notices[t]))
+                    chains[t] = [c for c in chains[t] if start - c[1] <= CHAIN_GAP]
+                    chain = start, end, stop, length
+                    for first, last, reached, covered in chains[t]:
+                        new = end - max(start, last)  # matches may overlap
+                        if new > 0 and 0 <= stop - new - reached <= CHAIN_GAP and covered + new > chain[3]:
+                            chain = first, end, stop, covered + new
+                    chains[t].append(chain)
+                    share = min(1.0, chain[3] / min(len(self.notices[t]), ENOUGH_WORDS))
                     if share >= COVERED_SHARE:
-                        labels.add(self.labels[t])
-                        spans.append({"label": self.labels[t], "start": chain[0], "stop": end})
+                        found.append((chain[0], -end, self.labels[t]))
                     best = max(best, share)
-        return {"names": places, "named": sorted(named), "labels": sorted(named | labels), "spans": spans, "score": best}
+        # What lies inside a longer span is part of that notice.
+        spans, reached = [], (0, 0)
+        for start, end, label in sorted(set(found)):
+            if -end > reached[1] or (start, -end) == reached:
+                spans.append({"label": label, "start": start, "stop": -end})
+                reached = start, -end
+        labels = named | {s["label"] for s in spans}
+        return {"names": places, "named": sorted(named), "labels": sorted(labels), "spans": spans, "score": best}
+
+
+@lru_cache(maxsize=2)
+def _finder(names: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str], ...]) -> NoticeFinder:
+    return NoticeFinder(dict(names), notices)
 
 
 _RESULT = pa.struct([
@@ -184,14 +228,14 @@ def find_licenses(docs: DataFrame, names: dict[str, str] = NAMES, notices: tuple
 
     Returns doc_id, n_words and ``found``: the places of licence ``names``, the labels
     of those ``named`` and all ``labels``, the
-``spans`` of words that notices cover, and the largest covered share of a notice as ``score``,
-    which is 1 where a name stands.  Words are runs of letters, digits and non-ASCII characters,
+    ``spans`` of words that notices or parts of them cover, and the largest covered share of a notice,
+    or of as many words of it as are enough, as ``score``, which is 1 where a name stands.  Words are runs of letters, digits and non-ASCII characters,
     A-Z in lower case.  A null or empty text has no words and nothing is found in it; repeated rows
     are read each for themselves.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(names, notices)
+        finder = _finder(tuple(names.items()), notices)
         nothing = finder.look([])
         for part in parts(batches, "text"):
             words = split_words(part.column("text"), LETTERS_AND_DIGITS)
