@@ -21,20 +21,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxic.withColumnRenamed("kept", "text").select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates.
+#: The column with each row's own key; doc_ids may repeat or be missing.
+ROW = "_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a key each, stored so that the keys stay the same."""
+    path = fresh_dir(spark, "keyed-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
-    Rows that share a doc_id stay or go together, and rows without one stay.
-    """
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest doc_id, if any has one."""
+    rows = _with_row_keys(spark, docs)
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of which benchmark passages cover less than a twentieth."""
-    found = contamination.find_passages(docs, load(spark, sf_dir, "benchmark"))
+    rows = _with_row_keys(spark, docs)
+    found = contamination.find_passages(rows.select(F.col(ROW).alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
     bad = found.where(contamination.is_contaminated(contamination.n_covered(F.col("spans")), F.col("n_words")))
-    return docs.join(bad.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(bad.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
