@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import contamination, licenses, near_duplicates, neighbours, packing, repeated_passages, secrets, token_store, toxicity
+from curata.llm import contamination, licenses, near_duplicates, neighbours, packing, repeated_passages, secrets, token_store, toxicity, url_filter
 from curata.llm.encoding import read_tokenizer
 from curata.session import fresh_dir
 from curata.tables import load
@@ -97,3 +97,37 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: The rules for pages: a host with all its subdomains, the beginning of a path, and the verdict.
+URL_RULES_SQL = """
+VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+"""
+
+#: What ``page_verdicts`` returns.
+PAGE_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS ({URL_RULES_SQL}),
+parts AS (
+    SELECT page_id,
+        translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+    coalesce(max_by(verdict, length(rule_host || rule_path)), 'allow') AS verdict
+FROM parts LEFT JOIN rules
+    ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+GROUP BY page_id, host, path
+"""
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its host and path."""
+    rules = spark.sql(URL_RULES_SQL).toDF("host", "path", "verdict")
+    judged = url_filter.judge_urls(load(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")

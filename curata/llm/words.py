@@ -1,6 +1,6 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
-Texts are handled as UTF-8 bytes with A-Z in lower case.  A word is a run of word bytes inside one
+Texts are handled as UTF-8 bytes, with A-Z in lower case unless asked otherwise.  A word is a run of word bytes inside one
 text; its hash depends on its bytes alone, so equal words have equal hashes on every machine.
 """
 
@@ -89,10 +89,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[places[0] : places[-1]], places - places[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
     """The words of each text, where ``word_bytes`` says which lower-case bytes make words."""
     data, places = text_bytes(texts)
-    data = _LOWER[data]
+    data = _LOWER[data] if lower else data
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = word_bytes[data]
     # A word also ends where its text does.
