@@ -23,7 +23,7 @@ from curata.operators.history import property_history as history_of
 from curata.operators.route import ROUTE, route_column
 from curata.plans import deliveries as delivery_runs, incremental, job
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
-from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
+from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, CATALOG_TYPE_NAMES, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
 from curata.session import fresh_dir
 from curata.sources import deliveries, headers, listing as listing_ops, records as record_ops, reports
 
@@ -448,3 +448,17 @@ def curate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From when to when each property's type, floor area and energy rating stood."""
     return history_of(_records(spark, tables_dir))
+
+
+def discover_output_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find out from the stored files alone which tables and columns each delivery's outputs have,
+    and register them in a database per delivery."""
+    root = fresh_dir(spark, "discovery")
+    files = tables.load(spark, tables_dir, "delivery_files")
+    delivery_runs.curate_deliveries(spark, files, f"{root}/stored", f"{root}/work")
+    found = delivery_runs.register_deliveries(spark, f"{root}/stored", root.rsplit("-", 1)[-1])
+    rows = [
+        (delivery, table, f.name, place, CATALOG_TYPE_NAMES.get(f.dataType, f.dataType.simpleString()))
+        for (delivery, table), schema in found.items() for place, f in enumerate(schema.fields, start=1)
+    ]
+    return spark.createDataFrame(rows, "delivery string, table_name string, column_name string, ordinal int, data_type string")
