@@ -368,7 +368,7 @@ def merge_rerun_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _records(spark, tables_dir)
     since = incremental.restart_point(tables.runs(spark, tables_dir))
     readable = listing_ops.readable_csv_objects(listing)
-    early = readable if since is None else readable.filter(F.col("last_modified") <= F.lit(since).cast("timestamp_ntz"))
+    early = readable if since is None else readable.filter(F.col("last_modified") <= incremental.wall_time(since))
     batches = [early.select(SOURCE_COLUMN), readable.select(SOURCE_COLUMN), readable.select(SOURCE_COLUMN)]
     for i, objects in enumerate(batches):
         batch = curate(rows.join(objects, SOURCE_COLUMN, "left_semi"))

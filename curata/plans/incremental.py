@@ -18,7 +18,7 @@ import logging
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -69,16 +69,22 @@ def restart_point(history: DataFrame, job_name: str = DEFAULT_JOB):
     return last_success(history, job_name).first()["since"]
 
 
+def wall_time(moment: datetime.datetime) -> Column:
+    """A zone-less time as a literal."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def pending_objects(listing: DataFrame, since, until=None) -> DataFrame:
     """Readable objects uploaded strictly after ``since`` (all of them when it is None) and not
     after ``until``, where given.
 
-    The times are literals, so the filter reaches the listing scan."""
+    The times are literals, so the filter reaches the listing scan.  They are written as text: a
+    Python time would shift with the zones of the machine and the session."""
     objects = readable_csv_objects(listing)
     if since is not None:
-        objects = objects.filter(F.col("last_modified") > F.lit(since).cast("timestamp_ntz"))
+        objects = objects.filter(F.col("last_modified") > wall_time(since))
     if until is not None:
-        objects = objects.filter(F.col("last_modified") <= F.lit(until).cast("timestamp_ntz"))
+        objects = objects.filter(F.col("last_modified") <= wall_time(until))
     return objects.select(SOURCE_COLUMN, "last_modified", "size_bytes")
 
 
@@ -119,14 +125,19 @@ def incremental_run(
     run_log: str,
     job_name: str = DEFAULT_JOB,
     spec: CurationSpec = DEFAULT_SPEC,
+    listed_at: datetime.datetime | None = None,
 ) -> DataFrame:
     """Curate the objects uploaded between the last success and this run's start into their batch
     folder and record the run.  Returns the curated rows of this run (with object key and position).
 
+    ``listed_at`` is the time in UTC just before ``listing`` was made, where that was earlier than
+    this call.  It then counts as the run's start, so that objects which came after the listing are
+    left to the next run.
+
     Re-running after a failure uses the same restart point and so the same batch folder, which
     the rewrite replaces: the stored rows since the last success are each stored once.
     """
-    started = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    started = listed_at or datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
     try:
         since = restart_point(run_history(spark, runs, run_log), job_name)
         objects = pending_objects(listing, since, started)

@@ -11,31 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions.files import OUTPUT_PREFIX, file_kind, is_readable_csv
+from curata.sources.folders import walk
 
 
 def list_directory(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as object_key (path relative to root), size_bytes and
-    last_modified.
+    last_modified in UTC; empty files and all names are included.
 
-    The listing runs as a Spark job; only file metadata is selected, so no content is read.  A
-    missing root raises instead of looking like an empty bucket.  Spark's file listing skips
-    empty files and names starting with '_' or '.'.
+    A missing root raises instead of looking like an empty bucket.
     """
-    base = root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(base)
-        .select(
-            F.col("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
-        )
-    )
-    # Paths come back fully qualified (file:/..., s3a://...): keep the part after the root folder.
-    root_name = base.split("://", 1)[-1].lstrip("/")
-    key = F.regexp_extract(F.col("path"), "^.*?" + _literal(root_name) + "/(.*)$", 1)
-    return files.select(key.alias("object_key"), "size_bytes", "last_modified")
+    return walk(spark, root)
 
 
 def _literal(text: str) -> str:

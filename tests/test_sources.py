@@ -138,8 +138,7 @@ def test_folder_job_end_to_end(spark, tmp_path):
     # Spreadsheet bytes under a .csv name, made up for this test.
     _write(f"{root}/in/export.csv", "PK\x03\x04")
     listing = {r.object_key: r.first_line for r in landing_listing(spark, root).collect()}
-    # Spark's file listing leaves out empty files; they have nothing to load anyway.
-    assert listing["in/a.csv"] == EXPECTED_HEADER and "in/empty.csv" not in listing
+    assert listing["in/a.csv"] == EXPECTED_HEADER and listing["in/empty.csv"] is None
     assert listing["in/export.csv"] == "PK\x03\x04"
     keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
     saved = {k: spark.conf.get(k) for k in keys}
