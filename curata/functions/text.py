@@ -39,3 +39,8 @@ def uprn_form(col: Column | str) -> Column:
         .when(c.rlike(r"^0[0-9]*$"), "zero_led")
         .otherwise("other")
     )
+
+
+def quoted(name: str) -> str:
+    """A column or table name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

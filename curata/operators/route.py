@@ -30,7 +30,7 @@ def split_by(
     Routes are disjoint.  One labelled DataFrame serves every output, so the upstream work runs
     once; ``outputs`` below gives the per-route views.
     """
-    labelled = df.select(route_column(column, routes).alias(ROUTE), *df.columns)
+    labelled = df.select(route_column(column, routes).alias(ROUTE), "*")
     return labelled.filter(F.col(ROUTE).isNotNull())
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curata.functions.text import quoted
 from curata.operators.clean import at_least, cast_columns, require_present
 from curata.operators.dedup import keep_first, keep_one
 from curata.operators.route import ROUTE, split_by
@@ -84,7 +85,7 @@ def clean_and_split(records: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> Da
     cast.  Rows whose survivor has no route are dropped; an empty input gives an empty result
     with the same columns."""
     routed = split_by(deduplicate(large_records(records, spec), spec), spec.route_column, spec.routes)
-    return routed.select(*curated_columns(routed))
+    return routed.select(*map(quoted, curated_columns(routed)))
 
 
 def area_is_finite(column: str = AREA):

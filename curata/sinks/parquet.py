@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curata.functions.text import quoted
 from curata.operators.route import ROUTE
-from curata.schema import HEADER_COLUMNS, ROUTES, ROW_BYTES, TARGET_FILE_MB, curated_output_schema
+from curata.schema import POSITION_COLUMN, ROUTES, ROW_BYTES, SOURCE_COLUMN, TARGET_FILE_MB, curated_output_schema
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,9 @@ def plan_files(
 
 
 def output_columns(df: DataFrame) -> list[str]:
-    """The columns a route's output keeps: the header columns present, in header order."""
-    return [c for c in HEADER_COLUMNS if c in df.columns]
+    """The columns a route's output keeps, as identifiers: all but those that say where a row came
+    from and goes to."""
+    return [quoted(c) for c in df.columns if c not in (ROUTE, SOURCE_COLUMN, POSITION_COLUMN)]
 
 
 def write_outputs(

@@ -2,7 +2,6 @@
 
 from curata.sources.listing import (
     classify_files,
-    first_lines,
     inventory,
     landing_listing,
     list_directory,
@@ -12,7 +11,6 @@ from curata.sources.records import read_csv_by_header, read_csv_objects, scan_re
 
 __all__ = [
     "classify_files",
-    "first_lines",
     "inventory",
     "landing_listing",
     "list_directory",

@@ -8,13 +8,14 @@ in them has no special meaning.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.functions.text import quoted
 from curata.schema import SOURCE_COLUMN
 from curata.session import fresh_dir
 
@@ -72,8 +73,26 @@ def read_texts(files: DataFrame, root: str) -> DataFrame:
     are read all the same.  A file is held whole by its task: for one of many gigabytes there is
     ``curata.sources.bulk``.
     """
-    columns = [c for c in files.columns if c != "content"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.select(*columns).schema) + ", content string"
+    return _with_text(files, root, "content", lambda file: file.read().decode())
+
+
+def read_first_lines(files: DataFrame, root: str) -> DataFrame:
+    """The rows of ``files`` with the first line of each file in first_line; null if the file is
+    empty or can't be opened."""
+
+    def first_line(file: pa.NativeFile) -> str | None:
+        data = b""
+        while b"\n" not in data and (more := file.read(1 << 16)):
+            data += more
+        return data.split(b"\n", 1)[0].removesuffix(b"\r").decode(errors="replace") if data else None
+
+    return _with_text(files, root, "first_line", first_line)
+
+
+def _with_text(files: DataFrame, root: str, name: str, take: Callable[[pa.NativeFile], str | None]) -> DataFrame:
+    """The rows of ``files`` and what ``take`` gets from each file; null where that fails."""
+    columns = [c for c in files.columns if c != name]
+    schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in files.select(*columns).schema) + f", {name} string"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_root(root)
@@ -81,9 +100,9 @@ def read_texts(files: DataFrame, root: str) -> DataFrame:
             for i, key in enumerate(batch.column(SOURCE_COLUMN).to_pylist()):
                 try:
                     with system.open_input_stream(f"{base}/{key}", compression=None) as file:
-                        text = file.read().decode()
+                        text = take(file)
                 except (OSError, UnicodeDecodeError):
                     text = None
-                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([text], pa.string())], [*columns, "content"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([text], pa.string())], [*columns, name])
 
     return files.select(*columns).repartition(SOURCE_COLUMN).mapInArrow(read, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions.files import OUTPUT_PREFIX, file_kind, is_readable_csv
-from curata.sources.folders import walk
+from curata.sources.folders import read_first_lines, walk
 
 
 def list_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -35,37 +35,17 @@ def key_from_file_path(path, root: str):
     return F.url_decode(F.regexp_replace(relative, r"\+", "%2B"))
 
 
-def first_lines(spark: SparkSession, root: str) -> DataFrame:
-    """object_key and first_line of every non-empty file under ``root``.
-
-    The text source reads each file's first split only for this (later splits are dropped by
-    the block-start filter before any aggregation); the first line is the earliest line of that
-    split in scan order.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root.rstrip("/"))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("seq"),
-            "value",
-        )
-    )
-    first = lines.filter(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "seq").alias("first_line"))
-    return first.select(key_from_file_path(F.col("path"), root).alias("object_key"), "first_line")
-
-
 def landing_listing(spark: SparkSession, root: str, storage_class: str = "STANDARD") -> DataFrame:
     """A bucket-style listing of a folder: every file with size, upload time and first line.
 
-    Files in a folder are all readable, so ``storage_class`` is the same for all; ``etag`` is
-    unknown (null).
+    The first line is null for empty files, for those that can't be opened, and for names that
+    start with '_' or '.', which Spark's CSV reader passes over.  ``storage_class`` is the same for
+    all; ``etag`` is unknown (null).
     """
-    files = list_directory(spark, root)
-    return files.join(first_lines(spark, root), "object_key", "left").select(
+    hidden = F.col("object_key").rlike("(^|/)[_.]")
+    return read_first_lines(list_directory(spark, root), root).select(
         "object_key", "size_bytes", "last_modified", F.lit(None).cast("string").alias("etag"),
-        F.lit(storage_class).alias("storage_class"), "first_line",
+        F.lit(storage_class).alias("storage_class"), F.when(~hidden, F.col("first_line")).alias("first_line"),
     )
 
 

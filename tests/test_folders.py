@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curata.plans import deliveries, incremental
-from curata.sources.folders import read_texts, walk
+from curata.plans.job import curate_folder
+from curata.sources.folders import read_first_lines, read_texts, walk
 from curata.sources.listing import list_directory
 
 HEADER = "uprn,property_type,total_floor_area,total_floor_area_known,Own Column"
@@ -39,6 +40,7 @@ def test_files_that_can_t_be_read_are_null(spark, tmp_path):
     write(tmp_path, "b.csv", b"\xff\xfe\x00")
     keys = spark.createDataFrame([("_a.csv", 1), ("b.csv", 2), ("gone.csv", 3)], "object_key string, n int")
     assert sorted(map(tuple, read_texts(keys, str(tmp_path)).collect())) == [("_a.csv", 1, "é\r\n"), ("b.csv", 2, None), ("gone.csv", 3, None)]
+    assert {r.object_key: r.first_line for r in read_first_lines(keys, str(tmp_path)).collect()} == {"_a.csv": "é", "b.csv": "\ufffd\ufffd\0", "gone.csv": None}
 
 
 def test_one_bad_file_or_folder_stops_nothing_else(spark, tmp_path):
@@ -94,3 +96,17 @@ def test_each_new_file_is_pending_exactly_once_in_any_zone(spark, tmp_path, monk
         spark.conf.set("spark.sql.session.timeZone", session)
         monkeypatch.undo()
         time.tzset()
+
+
+def test_folder_job_keeps_own_columns_and_skips_what_can_t_be_opened(spark, tmp_path):
+    root = tmp_path / "in"
+    head = "uprn,property_type,Band (A.B),total_floor_area,total_floor_area_known"
+    for name in ("a.csv", "b.csv"):
+        write(root, name, f"{head}\n{name},flat,x y,100,1\n".encode())
+    write(root, "_c.csv", f"{head}\nc,flat,x,100,1\n".encode())
+    write(root, "empty.csv")
+    result = curate_folder(spark, str(root), output_root=str(tmp_path / "out"), database="folder_job")
+    assert {r.object_key for r in result.skipped.collect()} == {"_c.csv", "empty.csv"}
+    rows = spark.table("folder_job.flats").select("uprn", "`Band (A.B)`", "total_floor_area").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "x y", 100.0), ("b.csv", "x y", 100.0)]
+    spark.sql("DROP DATABASE folder_job CASCADE")
