@@ -27,7 +27,10 @@ from curata.sources.records import csv_options, number_rows, tag_rows
 BATCH_ID = "batch_id"
 
 
-def _write_micro_batch(output_root: str, spec: CurationSpec, prepare=None):
+def write_micro_batch(output_root: str, spec: CurationSpec, prepare=None):
+    """A function that curates one micro-batch into its own folders; given the same batch again, it
+    replaces them."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
         records = prepare(batch) if prepare else batch
         curated = clean_and_split(records, spec).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
@@ -58,7 +61,7 @@ def start_clean_and_split(
 ) -> StreamingQuery:
     """Start curating a record stream into ``<output_root>/<route>/batch_id=<n>/``."""
     writer = (
-        records.writeStream.foreachBatch(_write_micro_batch(output_root, spec))
+        records.writeStream.foreachBatch(write_micro_batch(output_root, spec))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -95,7 +98,7 @@ def start_clean_and_split_csv(
         return number_rows(tagged, landing_root)
 
     writer = (
-        raw.writeStream.foreachBatch(_write_micro_batch(output_root, spec, prepare))
+        raw.writeStream.foreachBatch(write_micro_batch(output_root, spec, prepare))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
