@@ -8,6 +8,10 @@ and a pair must share as many more before it is compared in full.
 Of the documents that share a posted shingle each is first compared with only a few others.  That
 links most large groups of copies.  Then all pairs that are still apart are compared, so no link
 between groups is lost and no group is ever expanded into all its pairs.
+
+Small sets of common shingles would still meet in every combination.  Two small sets can only link if
+one is the other without one shingle, or if both are equal but for one.  So they are linked by their
+own numbers and those of their parts, without any pairs; only larger sets are joined by shingles.
 """
 
 from __future__ import annotations
@@ -34,12 +38,14 @@ _COUNTERS_A_ROW = 1 << 14
 MOST_MATCHES = 4
 #: Sets that a set meets by chance for each shingle, before whole groups are compared.
 MET_BY_CHANCE = 6
+#: Sets with fewer shingles than this are linked by their parts.
+SMALL = 8
 #: Bits of the filter for documents whose shingles a comparison needs.
 FILTER_BITS = 1 << 24
 #: 64-bit columns of a set's signature.
 SIGNATURE = tuple(f"bits_{k}" for k in range(8))
 
-_SETS = f"doc_id long, node long, n_shingles long, {', '.join(f'{c} long' for c in SIGNATURE)}, block int, counts binary"
+_SETS = f"doc_id long, node long, n_shingles long, {', '.join(f'{c} long' for c in SIGNATURE)}, parts array<long>, block int, counts binary"
 _POSTED = "shingle long, node long, size long, place long, matches long"
 _SHARED = f"{_POSTED}, first long, previous long"
 
@@ -54,9 +60,22 @@ def _shingle_sets(words: Words) -> Iterator[np.ndarray]:
         yield found[np.concatenate([[True], found[1:] != found[:-1]])]
 
 
+def _numbers(sums: np.ndarray, size: int) -> np.ndarray:
+    return mix(sums + np.uint64(size)).astype(np.int64)
+
+
 def _node(shingles: np.ndarray) -> int:
     """A number for a set of shingles."""
-    return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5BF03635))) + np.uint64([len(shingles)]))[0].astype(np.int64))
+    return int(_numbers(np.add.reduce(mix(shingles ^ np.uint64(0x5BF03635)), keepdims=True), len(shingles))[0])
+
+
+def _without_one(shingles: np.ndarray) -> np.ndarray | None:
+    """For a small set that can link with a smaller one, the numbers of the sets that lack one of its
+    shingles."""
+    if not SIMILAR[0] < len(shingles) < SMALL:
+        return None
+    each = mix(shingles ^ np.uint64(0x5BF03635))
+    return _numbers(np.add.reduce(each) - each, len(shingles) - 1)
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -87,16 +106,17 @@ def _write_sets(docs: DataFrame, path: str) -> None:
             nodes = [_node(s) if len(s) else None for s in found]
             n = part.num_rows
             columns = [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(map(len, found), pa.int64())]
-            columns += [*map(pa.array, _signatures(found).T), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+            columns += [*map(pa.array, _signatures(found).T)]
+            columns += [pa.array(map(_without_one, found), pa.list_(pa.int64())), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
         if counts.any():
             rows = counts.astype("<u4").reshape(-1, _COUNTERS_A_ROW)
             n = len(rows)
-            columns = [pa.nulls(n, pa.int64())] * (3 + len(SIGNATURE)) + [pa.array(range(n), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())]
+            columns = [pa.nulls(n, pa.int64())] * (3 + len(SIGNATURE)) + [pa.nulls(n, pa.list_(pa.int64())), pa.array(range(n), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     longs = [(c, pa.int64()) for c in ("doc_id", "node", "n_shingles", *SIGNATURE)]
-    schema = pa.schema([*longs, ("block", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([*longs, ("parts", pa.list_(pa.int64())), ("block", pa.int32()), ("counts", pa.binary())])
     docs.mapInArrow(sets, _SETS).write.parquet(path)
 
 
@@ -150,7 +170,8 @@ def _may_link(size_a, place_a, matches_a, size_b, place_b, matches_b, least=F.le
     size_b, place_b, matches_b = (F.col(x) if isinstance(x, str) else x for x in (size_b, place_b, matches_b))
     over, under = SIMILAR
     needed = over * (size_a + size_b)
-    return (over + under) * (least(size_a - place_a, size_b - place_b) + least(matches_a, matches_b) - 1) >= needed
+    large = (size_a >= SMALL) | (size_b >= SMALL)
+    return large & ((over + under) * (least(size_a - place_a, size_b - place_b) + least(matches_a, matches_b) - 1) >= needed)
 
 
 def _find_shared(posted: DataFrame) -> DataFrame:
@@ -191,6 +212,9 @@ def _slot(doc_id: str) -> Column:
 def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs of nodes a, b whose shingles are similar enough."""
     spark = docs.sparkSession
+    # Signatures are short, so they go first; only what they can't tell apart is compared in full.
+    ends = (distinct.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *SIGNATURE))) for x in "ab")
+    pairs = _stored(reduce(lambda p, e: p.join(e, e.columns[0]), ends, pairs).where(_may_be_similar("n_shingles")).select("a", "b"), "close-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = distinct.select("node", "doc_id").join(nodes, "node").withColumn("slot", _slot("doc_id"))
     # A filter of fixed size spares most other documents the work; the join below is exact.
@@ -220,6 +244,26 @@ def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFram
     return both.where(SIMILAR[1] * shared >= SIMILAR[0] * (total - shared)).select("a", "b").distinct()
 
 
+def _may_be_similar(size: str) -> Column:
+    """Whether the sets a and b, by their sizes and signatures, can be similar."""
+    over, under = SIMILAR
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SIGNATURE))
+    return (under + over) * differ <= (under - over) * (F.col(f"{size}_a") + F.col(f"{size}_b"))
+
+
+def _small_links(distinct: DataFrame) -> DataFrame:
+    """The links among sets of fewer than ``SMALL`` shingles, enough of them to connect each group.
+
+    A set of at least three shingles links with every set that has one more.  Two sets of seven link
+    if six are the same; so all that share such a part link with the first of them.
+    """
+    parts_ = distinct.where("parts is not null").select("node", "n_shingles", F.explode("parts").alias("part"))
+    smaller = parts_.join(distinct.select(F.col("node").alias("part")), "part").select(F.col("node").alias("a"), F.col("part").alias("b"))
+    largest = parts_.where(F.col("n_shingles") == SMALL - 1)
+    first = largest.groupBy("part").agg(F.min("node").alias("b"), F.max("node").alias("other")).where("b <> other").drop("other")
+    return smaller.union(largest.join(first, "part").where("node <> b").select(F.col("node").alias("a"), "b")).distinct()
+
+
 def _stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
@@ -241,18 +285,21 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     _write_sets(docs, path)
     written = spark.read.schema(_SETS).parquet(path)
     sets = written.where("block is null").select("doc_id", "node", "n_shingles")
-    distinct = written.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in SIGNATURE))
+    distinct = written.where("node is not null").groupBy("node").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", *SIGNATURE, "parts")))
     distinct = _stored(distinct, "distinct-sets")
     counts = _read_counts(written.where("block is not null").select("block", "counts"))
 
     shared = _stored(_find_shared(_post_prefixes(docs, counts)), "shared-shingles")
     tries = reduce(DataFrame.union, (shared.where(f"{x} is not null").select(F.least("node", x).alias("a"), F.greatest("node", x).alias("b")) for x in ("first", "previous")))
-    links = _similar(_stored(tries.distinct(), "pairs"), docs, distinct)
+    links = _similar(tries.distinct(), docs, distinct).union(_small_links(distinct))
     links = _stored(links, "links")
     labels = components(links)
 
+    apart = shared.drop("first", "previous")
     for choose in (_chance_pairs, _all_pairs):
-        pairs = _stored(choose(_still_apart(shared, labels), distinct), "pairs")
+        # Sets only come closer, so the second look needs no more than the first.
+        apart = _stored(_still_apart(apart.drop("label", "main", "low"), labels), "apart")
+        pairs = _stored(choose(apart, distinct), "pairs")
         if not pairs.isEmpty():
             more = _stored(_similar(pairs, docs, distinct), "links")
             labels = labels if more.isEmpty() else components(labels.toDF("a", "b").union(more))
@@ -263,11 +310,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The posted shingles that sets of different groups hold, with each set's group as ``label``
-    and one of the groups as ``main``."""
-    labelled = shared.drop("first", "previous").join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    main = labelled.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main <> other")
-    return labelled.join(main.drop("other"), "shingle")
+    """The posted shingles that sets of different groups hold, large ones among them, with each set's
+    group as ``label``, one of the groups as ``main``, and the size of the smallest set as ``low``."""
+    labelled = shared.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    main = labelled.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("other"), F.min("size").alias("low"), F.max("size").alias("high"))
+    return labelled.join(main.where((F.col("main") != F.col("other")) & (F.col("high") >= SMALL)).drop("other", "high"), "shingle")
 
 
 _POSTING = ("node", "size", "place", "matches", "label")
@@ -291,17 +338,19 @@ def _chance_pairs(apart: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _all_pairs(apart: DataFrame, distinct: DataFrame) -> DataFrame:
     """All pairs of sets that share enough posted shingles and whose signatures are close enough."""
-    apart = apart.join(distinct.drop("doc_id"), "node")
+    apart = apart.join(distinct.select("node", *SIGNATURE), "node")
     columns = (*_POSTING, *SIGNATURE)
-    # Within a shingle, sets of its main group need comparing only with the others.
-    a = apart.where("label <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
-    b = apart.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    # Within a shingle, sets of its main group need comparing only with the others, and small sets only
+    # with large ones: those are there once for each kind of partner that the shingle has.
+    small, large = F.lit(0), F.lit(1)
+    kind = F.when(F.col("size") < SMALL, small).otherwise(large)
+    partners = F.when((F.col("size") < SMALL) | (F.col("low") >= SMALL), F.array(large)).otherwise(F.array(small, large))
+    a = apart.where("label <> main").select("shingle", kind.alias("kind"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = apart.select("shingle", F.explode(partners).alias("kind"), "main", *(F.col(c).alias(f"{c}_b") for c in columns))
     once = (F.col("label_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
     fits = (F.col("label_a") != F.col("label_b")) & _may_link(*(f"{c}_{side}" for side in "ab" for c in _POSTING[1:4]))
-    over, under = SIMILAR
-    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SIGNATURE))
-    fits &= (under + over) * differ <= (under - over) * (F.col("size_a") + F.col("size_b"))
+    fits &= _may_be_similar("size")
     ends = F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")
-    counted = a.join(b, "shingle").where(fits & once).groupBy(*ends)
+    counted = a.join(b, ["shingle", "kind"]).where(fits & once).groupBy(*ends)
     counted = counted.agg(F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
     return counted.where("n >= needed").select("a", "b")
