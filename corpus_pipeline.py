@@ -14,13 +14,6 @@ from curata.session import fresh_dir
 from curata.tables import load
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are more likely harmless than toxic."""
-    model = jobs.toxicity_model(docs, load(spark, sf_dir, "labels"))
-    toxic = toxicity.score_toxicity(docs.withColumn("kept", F.col("text")), model).where("score < 0.5")
-    return toxic.withColumnRenamed("kept", "text").select(*docs.columns)
-
-
 #: The column with each row's own key; doc_ids may repeat or be missing.
 ROW = "_row"
 
@@ -32,6 +25,14 @@ def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that are more likely harmless than toxic."""
+    rows = _with_row_keys(spark, docs)
+    model = jobs.toxicity_model(docs, load(spark, sf_dir, "labels"))
+    toxic = toxicity.score_toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), model).where("score >= 0.5")
+    return rows.join(toxic.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest doc_id, if any has one."""
     rows = _with_row_keys(spark, docs)
