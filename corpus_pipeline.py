@@ -25,12 +25,23 @@ def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose key is in ``keys`` ('left_semi') or isn't ('left_anti').
+
+    The keys are stored first.  Spark then knows their size before it joins: it sends them to all
+    tasks if they are few, and only otherwise shuffles the texts.
+    """
+    path = fresh_dir(spark, "keys")
+    keys.write.parquet(path)
+    return rows.join(spark.read.parquet(path), ROW, how)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are more likely harmless than toxic."""
     rows = _with_row_keys(spark, docs)
     model = jobs.toxicity_model(docs, load(spark, sf_dir, "labels"))
     toxic = toxicity.score_toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), model).where("score >= 0.5")
-    return rows.join(toxic.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    return _by_key(spark, rows, toxic.select(F.col("doc_id").alias(ROW)), "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicates.group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
     members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
     first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", ROW)).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
+    return _by_key(spark, rows, first.select(f"first.{ROW}"), "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = _with_row_keys(spark, docs)
     found = contamination.find_passages(rows.select(F.col(ROW).alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
     bad = found.where(contamination.is_contaminated(contamination.n_covered(F.col("spans")), F.col("n_words")))
-    return rows.join(bad.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    return _by_key(spark, rows, bad.select(F.col("doc_id").alias(ROW)), "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
