@@ -16,14 +16,16 @@ from curata import catalog as catalog_ops
 from curata import sinks, tables
 from curata.sinks import adaptive
 from curata.sinks.merge import read_table
+from curata.sinks.published import read_published
 from curata.operators import analytics, clusters, impute, latest, profiles, runs
 from curata.operators.clean import cast_columns, non_empty_sources, require_present
 from curata.operators.dedup import keep_first
 from curata.operators.history import property_history as history_of
 from curata.operators.route import ROUTE, route_column
-from curata.plans import deliveries as delivery_runs, incremental, job
+from curata.operators.usage import times_in_use, totals_at
+from curata.plans import changes, deliveries as delivery_runs, incremental, job
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
-from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, CATALOG_TYPE_NAMES, POSITION_COLUMN, RECORD_COLUMNS, SOURCE_COLUMN, UPRN
+from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, CATALOG_TYPE_NAMES, POSITION_COLUMN, RECORD_COLUMNS, ROUTES, SOURCE_COLUMN, UPRN
 from curata.session import fresh_dir
 from curata.sources import deliveries, headers, listing as listing_ops, records as record_ops, reports
 
@@ -151,6 +153,29 @@ def objects_since_last_success(spark: SparkSession, tables_dir: str, job_name: s
     return reports.objects_since(tables.listing(spark, tables_dir), mark)
 
 
+def run_output_history(spark: SparkSession, tables_dir: str, job_name: str = runs.DEFAULT_JOB) -> DataFrame:
+    """What each successful run must have written: the objects in the bucket and in use when it started,
+    and the flats and houses from them.  Later uploads and notices don't change these numbers."""
+    checked = headers.header_check(tables.listing(spark, tables_dir)).where("passes").select(SOURCE_COLUMN)
+    objects = tables.listing(spark, tables_dir).select(SOURCE_COLUMN, "last_modified").join(checked, SOURCE_COLUMN, "left_semi")
+    routed = curate(_records(spark, tables_dir)).groupBy(SOURCE_COLUMN).pivot(ROUTE, [*ROUTES]).count()
+    objects = objects.join(routed, SOURCE_COLUMN, "left").fillna(0, [*ROUTES]).withColumn("objects", F.lit(1))
+    succeeded = runs.distinct_runs(tables.runs(spark, tables_dir).where((F.col("job_name") == job_name) & (F.col("status") == "SUCCEEDED")))
+    return totals_at(times_in_use(objects, tables.notices(spark, tables_dir)), succeeded.select("run_id", "started_at"), ["objects", *ROUTES])
+
+
+def publish_output_changes(spark: SparkSession, tables_dir: str, job_name: str = runs.DEFAULT_JOB) -> DataFrame:
+    """The properties whose output row was added, changed or removed since the last successful run,
+    published beside the outputs (``output/changes/``) and returned as stored."""
+    inputs = tables.listing(spark, tables_dir), _records(spark, tables_dir), tables.notices(spark, tables_dir)
+    since = incremental.restart_point(tables.runs(spark, tables_dir), job_name)
+    now = changes.output_rows(*inputs)
+    before = changes.output_rows(*inputs, until=since) if since else now.where("false")
+    root = f"{fresh_dir(spark, 'changes')}/output"
+    changes.publish_with_changes(now, before, root)
+    return read_published(spark, root, changes.CHANGES)
+
+
 # --- profiles and audits -------------------------------------------------------------------
 
 

@@ -84,7 +84,12 @@ def clean_and_split(records: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> Da
     """The curated, routed rows: ``route`` first, then the record's columns with area and flag
     cast.  Rows whose survivor has no route are dropped; an empty input gives an empty result
     with the same columns."""
-    routed = split_by(deduplicate(large_records(records, spec), spec), spec.route_column, spec.routes)
+    return route_survivors(large_records(records, spec), spec)
+
+
+def route_survivors(large: DataFrame, spec: CurationSpec = DEFAULT_SPEC) -> DataFrame:
+    """The last two steps: de-duplicate cast, filtered records and route what is left."""
+    routed = split_by(deduplicate(large, spec), spec.route_column, spec.routes)
     return routed.select(*map(quoted, curated_columns(routed)))
 
 

@@ -95,25 +95,32 @@ class Run:
         log.info("published %s of %s", self.name, ", ".join(self.tables))
 
 
-def publish_routes(routed: DataFrame, root: str, routes: Sequence[str] = tuple(ROUTES), replace: bool = True) -> Run:
-    """Write each route of ``routed`` and publish them together, in place of all that was valid
-    before or, without ``replace``, in addition to it."""
+def publish_routes(
+    routed: DataFrame, root: str, routes: Sequence[str] = tuple(ROUTES), replace: bool = True, beside: Mapping[str, DataFrame] | None = None
+) -> Run:
+    """Write each route of ``routed``, and the tables in ``beside``, and publish them together, in place
+    of all that was valid before or, without ``replace``, in addition to it."""
     spark = routed.sparkSession
     before = _snapshot(stored_files(spark, root).where("valid"), root) if replace else None
-    run = write_routes(routed, root, routes)
+    run = write_routes(routed, root, routes, beside)
     run.publish(before)
     remove_own_unused(spark, root)
     return run
 
 
-def write_routes(routed: DataFrame, root: str, routes: Sequence[str] = tuple(ROUTES)) -> Run:
-    """Write each route of ``routed`` without publishing it yet."""
+def write_routes(routed: DataFrame, root: str, routes: Sequence[str] = tuple(ROUTES), beside: Mapping[str, DataFrame] | None = None) -> Run:
+    """Write each route of ``routed``, and the tables in ``beside``, without publishing them yet.
+
+    Tables that are derived from ``routed`` use the rows kept for the routes.
+    """
     run = Run(routed.sparkSession, root)
     routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r[ROUTE]: r["count"] for r in routed.groupBy(ROUTE).count().collect()}
         for route in routes:
             run.write(route, routed.where(F.col(ROUTE) == route).drop(ROUTE), files_for(counts.get(route, 0)))
+        for table, rows in (beside or {}).items():
+            run.write(table, rows)
     finally:
         routed.unpersist()
     return run

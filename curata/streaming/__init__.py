@@ -5,6 +5,7 @@ checkpoint folder, so a restart resumes where it stopped."""
 from curata.streaming.arrivals import arrival_counts, start_arrival_counts
 from curata.streaming.ingest import read_stream_outputs, start_clean_and_split, start_clean_and_split_csv
 from curata.streaming.latest import latest_updates, start_latest_per_uprn
+from curata.streaming.withdrawals import start_dedup_with_withdrawals
 
 __all__ = [
     "arrival_counts",
@@ -13,5 +14,6 @@ __all__ = [
     "start_arrival_counts",
     "start_clean_and_split",
     "start_clean_and_split_csv",
+    "start_dedup_with_withdrawals",
     "start_latest_per_uprn",
 ]

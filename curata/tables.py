@@ -13,6 +13,7 @@ LISTING = "bucket_objects"
 RECORDS = "cert_rows"
 CATALOG = "catalog_columns"
 RUNS = "job_runs"
+NOTICES = "object_notices"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,8 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curation job's run history."""
     return load(spark, tables_dir, RUNS)
+
+
+def notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notices that take objects out of use or bring them back."""
+    return load(spark, tables_dir, NOTICES)
