@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -28,8 +29,8 @@ class TextEncoder:
 
     Texts are cut before every single space that stands between two other characters.  Both
     byte-level and word-end vocabularies always start a new token there, so pieces can be encoded
-    apart, and the ids of frequent pieces are remembered.  Strings that look like special tokens
-    are ordinary text.
+    apart, and the ids of frequent pieces are remembered.  Texts that may hold one of the
+    vocabulary's own tokens, such as an end mark, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -37,7 +38,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        # Part of each own token that no change of letter case touches; a text without any holds none.
+        own = (t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.signs = {max(re.findall(r"[\W\d_]+", t), key=len, default="") for t in own}
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes | None] = {}
         self.remembered = 0
@@ -67,7 +70,8 @@ class TextEncoder:
         if self.remembered > REMEMBERED_CHARS:
             self.known, self.remembered = {}, 0
         known = self.known
-        split = [(t or "").split(" ") for t in texts]
+        # A text that is encoded whole has no pieces to look up.
+        split = [[""] if t is None or any(s in t for s in self.signs) else t.split(" ") for t in texts]
         new = list(set().union(*(p[1:] for p in split)).difference(known))
         # A piece that is empty or has white space at an end touches a longer run of white space.
         whole = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
@@ -78,7 +82,7 @@ class TextEncoder:
         out = []
         for text, pieces, head in zip(texts, split, heads, strict=True):
             rest = [known[p] for p in pieces[1:]]
-            if None in rest or (rest and (not pieces[0] or pieces[0][-1].isspace())):
+            if None in rest or (text and not pieces[0]) or (rest and pieces[0][-1].isspace()):
                 out.append(np.frombuffer(self._plain([text])[0], dtype=self.width))
             else:
                 out.append(np.frombuffer(head + b"".join(rest), dtype=self.width))

@@ -27,10 +27,11 @@ from curata.session import fresh_dir
 MOST_EXAMPLES = 20_000
 #: Every so many examples, one is kept for calibration.
 CALIBRATE_EVERY = 4
-#: Words that the lexicon has at most, and the share of toxic texts that each must stand in.
-LEXICON_WORDS, LEXICON_SHARE = 200, 0.01
 #: How many times likelier a lexicon word is in a toxic text.
 LEXICON_RATIO = 8.0
+#: How strong the evidence for that must be: twice the log of how much likelier the word's counts are
+#: than if it stood in toxic and other texts alike.  Chance reaches 15 for one word in ten thousand.
+LEXICON_EVIDENCE = 15.0
 
 #: Words that address the reader, in English, French, German and Spanish.
 ADDRESS = ("you", "your", "yours", "yourself", "u", "ur", "thou", "tu", "te", "toi", "vous", "votre", "du", "dich", "dir", "dein", "ihr", "euch", "usted", "tú", "ti", "vosotros")
@@ -82,10 +83,13 @@ def _learn_lexicon(docs: DataFrame) -> dict[int, float]:
     if not totals.toxic or not totals.clean:
         return {}
     words = weighed.select("toxic", "weight", F.explode("words").alias("word")).groupBy("word").agg(share(1).alias("bad"), share(0).alias("good"))
+    share_toxic = totals.toxic / (totals.toxic + totals.clean)
     ratio = (F.col("bad") + 0.5) / (F.col("good") + 0.5) * (totals.clean / totals.toxic)
-    often = words.where(F.col("bad") >= max(2.0, LEXICON_SHARE * totals.toxic)).withColumn("ratio", ratio)
-    best = often.where(F.col("ratio") >= LEXICON_RATIO).orderBy(F.desc("bad"), "word").limit(LEXICON_WORDS)
-    return {r.word: float(np.log(r.ratio)) for r in best.collect()}
+    surprise = lambda n, share: F.when(n > 0, n * F.log(n / (F.col("bad") + F.col("good")) / share)).otherwise(0.0)
+    evidence = 2 * (surprise(F.col("bad"), share_toxic) + surprise(F.col("good"), 1 - share_toxic))
+    # As many words as the examples prove; their number is bounded, and so is what comes to the driver.
+    found = words.select("word", ratio.alias("ratio")).where((ratio >= LEXICON_RATIO) & (evidence >= LEXICON_EVIDENCE))
+    return {r.word: float(np.log(r.ratio)) for r in found.collect()}
 
 
 def text_features(docs: DataFrame, lexicon: dict[int, float]) -> DataFrame:
