@@ -23,7 +23,7 @@ from curata.operators.dedup import keep_first
 from curata.operators.history import property_history as history_of
 from curata.operators.route import ROUTE, route_column
 from curata.operators.usage import times_in_use, totals_at
-from curata.plans import changes, deliveries as delivery_runs, incremental, job
+from curata.plans import changes, deliveries as delivery_runs, incremental, job, merged
 from curata.plans.curation import CurationSpec, clean_and_split as curate, large_records
 from curata.schema import ADMIN_AREA, AREA, AREA_FLAG, CATALOG_TYPE_NAMES, POSITION_COLUMN, RECORD_COLUMNS, ROUTES, SOURCE_COLUMN, UPRN
 from curata.session import fresh_dir
@@ -487,3 +487,13 @@ def discover_output_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
         for (delivery, table), schema in found.items() for place, f in enumerate(schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, "delivery string, table_name string, column_name string, ordinal int, data_type string")
+
+
+def merge_deliveries_into_one_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deliveries appended to one flats and one houses table, and what each of their columns holds:
+    its type, the table's rows, how many are filled, and how many distinct values there are."""
+    root = fresh_dir(spark, "merged-deliveries")
+    database = root.rsplit("/", 1)[-1].replace("-", "_")
+    merged.merge_deliveries(spark, tables.load(spark, tables_dir, "delivery_files"), f"{root}/output", f"{root}/work", database)
+    merged.write_contents(spark, database, f"{root}/contents")
+    return spark.read.schema(merged.CONTENTS_SCHEMA).parquet(f"{root}/contents")
