@@ -16,6 +16,7 @@ so the plan stays short and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame
@@ -56,18 +57,21 @@ def number_records(records: DataFrame) -> DataFrame:
     return cut_lineage(ordered)
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
+def connected_labels(edges: DataFrame, max_rounds: int | None = None, nodes: DataFrame | None = None) -> DataFrame:
     """(node, label): the smallest node id of each node's component, over (node, key) edges.
 
     Each round propagates labels through the keys (node to key to node), then lets every node
     take its label's own label (pointer jumping), which shortens long chains of links
     geometrically instead of one link per round.  Labels only ever decrease and always name a
-    node of the same component, so the result is exact when no label moves.
+    node of the same component, so the result is exact when no label moves.  That always comes; a
+    limit on the rounds is for callers who would rather fail than wait.
     """
     # ``nodes`` (one row per linked node) saves the distinct over the edges when given.
     start = nodes.select(ID) if nodes is not None else edges.select(ID).distinct()
     labels = cut_lineage(start.withColumn("label", F.col(ID)))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"link clusters did not settle in {max_rounds} rounds")
         key_label = edges.join(labels, ID).groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_label, "key").groupBy(ID).agg(F.min("key_label").alias("reached"))
         spread = labels.join(reached, ID, "left").select(
@@ -88,10 +92,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame |
         log.info("link round %d: %d labels moved", round_no, moved)
         if moved == 0:
             return labels
-    raise RuntimeError(f"link clusters did not settle in {max_rounds} rounds")
 
 
-def address_clusters(records: DataFrame, max_rounds: int = 100) -> DataFrame:
+def address_clusters(records: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per record: its object_key and row_no and those of the first record of its cluster."""
     nodes = number_records(records)
     edges = nodes.select(ID, F.explode(F.array("ukey", "akey")).alias("key")).filter(F.col("key").isNotNull())
