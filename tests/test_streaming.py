@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from curata.plans.curation import clean_and_split
@@ -104,3 +105,20 @@ def test_arrival_counts_upserted_with_lateness_limit(spark, tmp_path):
         (datetime.datetime(2022, 5, 1, 9), 1, 10, 3),
         (datetime.datetime(2022, 5, 1, 11), 2, 10, 3),
     }
+
+
+def test_arrival_counts_keep_few_state_partitions(spark, tmp_path):
+    from curata.streaming import start_arrival_counts
+
+    rows = [("a", datetime.datetime(2022, 5, 1, 9, 5), 10, 3), ("b", datetime.datetime(2022, 5, 1, 11, 0), 4, 1)]
+    spark.createDataFrame(rows, "object_key string, last_modified timestamp_ntz, size_bytes bigint, records bigint").write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in").schema).parquet(f"{tmp_path}/in")
+        start_arrival_counts(stream, f"{tmp_path}/counts", f"{tmp_path}/checkpoint").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == 2
+    assert len([p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]) <= 8
