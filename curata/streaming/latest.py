@@ -1,16 +1,10 @@
 """A current-state table of the latest certificate per property, kept up to date from a stream.
 
-The streaming aggregation keeps, per uprn, the best record seen so far (the minimum of the
-ranking key: latest lodged time, then smallest object key, then smallest position) in its
-state store; in update mode each micro-batch emits the uprns whose best record changed, and
-those rows are upserted into the target table by uprn.  Replaying records cannot change a
-minimum, and every new row is ranked against the stored one, so replays change nothing, also
-under a new checkpoint, and the final table is independent of arrival order.
-
-The state holds one row per property ever seen.  For large state, run the query with Spark's
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`` before the first
-start), which keeps it on local disk and checkpoints it incrementally.
+Each micro-batch is reduced to its best record per uprn (the minimum of the ranking key: latest
+lodged time, then smallest object key, then smallest position), ranked against the stored rows of
+the same uprns, and upserted by uprn.  The table itself is the state, so nothing is kept twice.
+Replaying records cannot change a minimum, so replays change nothing, also under a new checkpoint,
+and the final table is independent of arrival order.
 """
 
 from __future__ import annotations
@@ -25,7 +19,7 @@ from curata.sinks.merge import read_table, upsert_batch
 
 
 def latest_updates(records: DataFrame) -> DataFrame:
-    """Per uprn, the best record so far, as a streaming (or batch) aggregation."""
+    """Per uprn, the best of these records."""
     return latest_per_uprn(records)
 
 
@@ -41,18 +35,14 @@ def start_latest_per_uprn(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = latest_updates(batch)
         if session.catalog.tableExists(table):
             batch = cut_lineage(batch)
             stored = read_table(session, table).join(batch.select(UPRN), UPRN, "left_semi")
             batch = pick_latest(batch.unionByName(stored))
         upsert_batch(spark, table, batch, [UPRN], f"{versions_root.rstrip('/')}/v{batch_id:08d}")
 
-    writer = (
-        latest_updates(records)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

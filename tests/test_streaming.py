@@ -122,3 +122,22 @@ def test_arrival_counts_keep_few_state_partitions(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 2
     assert len([p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]) <= 8
+
+
+def test_latest_per_uprn_keeps_its_state_in_the_table_only(spark, tmp_path):
+    from curata.operators.latest import latest_per_uprn
+    from curata.schema import RAW_RECORD_SCHEMA
+    from curata.sinks.merge import read_table
+    from curata.streaming import start_latest_per_uprn
+    from tests.records import frame, record
+
+    days = ["2021-03-01 10:00:00", "2021-05-01 10:00:00", None, "2021-04-01 10:00:00"]
+    rows = [record(f"{k}.csv", i, uprn=str(i % 3), lodged_at=day) for k in "ab" for i, day in enumerate(days)]
+    for wave in (rows[:5], rows[5:], rows[:5]):  # the last wave comes a second time
+        frame(spark, wave).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(RAW_RECORD_SCHEMA).parquet(f"{tmp_path}/in")
+        start_latest_per_uprn(spark, stream, "latest_db.latest", f"{tmp_path}/versions", f"{tmp_path}/checkpoint").awaitTermination()
+    want = {tuple(r) for r in latest_per_uprn(frame(spark, rows)).collect()}
+    got = [tuple(r) for r in read_table(spark, "latest_db.latest").collect()]
+    assert set(got) == want and len(got) == 3
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
