@@ -4,14 +4,11 @@ Two records are linked when they share a link key: the property reference trimme
 of leading zeros (a non-empty digit string), or the normalised address together with the
 normalised postcode.  Clusters are the connected components of these links.
 
-The components are found by label propagation on the bipartite graph of records and keys.
-Each record starts with its own id as label; every round, each key takes the smallest label of
-its records, each record the smallest label of its keys, and then the label of its label
-(pointer jumping).  A round is a handful of
-aggregations and joins on the key or record id (partial aggregation first, so a key shared by
-many records never lands whole on one task).  With pointer jumping the number of rounds grows
-with the logarithm of the longest chain of links, not with the data size.  Each round's labels are checkpointed to the shared work folder,
-so the plan stays short and a lost executor costs one round at most.
+Records are numbered in their order, and each key is stood for by its first record.  A record then
+links at most two such numbers, and mostly its keys have the same first record, so few links between
+different numbers are left.  Only these go through the rounds of ``connected_labels``, whose number grows with the logarithm of the
+longest chain of links.  Keys
+are aggregated before they are joined, so one that many records share never lands whole on one task.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.schema import POSITION_COLUMN, SOURCE_COLUMN, UPRN
-from curata.session import cut_lineage
+from curata.session import cut_lineage, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +45,14 @@ def number_records(records: DataFrame) -> DataFrame:
     """Records with a long id whose order is the order of (object_key, row_no).
 
     After a range-partitioned sort, ids from ``monotonically_increasing_id`` increase with the
-    sort key; the result is checkpointed so the ids never change on recomputation.
+    sort key; the result is stored so the ids never change on recomputation.
     """
     keyed = records.select(
         SOURCE_COLUMN, POSITION_COLUMN, uprn_link_key().alias("ukey"), address_link_key().alias("akey")
     )
-    ordered = keyed.orderBy(SOURCE_COLUMN, POSITION_COLUMN).withColumn(ID, F.monotonically_increasing_id())
-    return cut_lineage(ordered)
+    path = fresh_dir(records.sparkSession, "numbered-records")
+    keyed.orderBy(SOURCE_COLUMN, POSITION_COLUMN).withColumn(ID, F.monotonically_increasing_id()).write.parquet(path)
+    return records.sparkSession.read.parquet(path)
 
 
 def connected_labels(edges: DataFrame, max_rounds: int | None = None, nodes: DataFrame | None = None) -> DataFrame:
@@ -94,18 +92,31 @@ def connected_labels(edges: DataFrame, max_rounds: int | None = None, nodes: Dat
             return labels
 
 
+def first_linked(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(node, label): the smallest node that each node with a shared key can reach over its keys."""
+    edges = nodes.select(ID, F.explode(F.array("ukey", "akey")).alias("key")).where("key is not null")
+    shared = edges.groupBy("key").agg(F.min(ID).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A key that no other record has links nothing.
+    ends = edges.join(shared, "key").groupBy(ID).agg(F.min("first").alias("a"), F.max("first").alias("b"))
+    path = fresh_dir(nodes.sparkSession, "linked-records")
+    ends.write.parquet(path)
+    ends = nodes.sparkSession.read.parquet(path)
+    # The smallest record of a cluster is the first of its keys, so it is among these numbers.
+    apart = ends.where("a <> b").select("a", "b").distinct()
+    links = apart.toDF(ID, "key").union(apart.select("b", "b")).distinct()
+    joined = connected_labels(links, max_rounds).toDF("a", "label")
+    return ends.join(joined, "a", "left").select(ID, F.coalesce("label", "a").alias("label"))
+
+
 def address_clusters(records: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per record: its object_key and row_no and those of the first record of its cluster."""
-    nodes = number_records(records)
-    edges = nodes.select(ID, F.explode(F.array("ukey", "akey")).alias("key")).filter(F.col("key").isNotNull())
-    linked = nodes.filter(F.col("ukey").isNotNull() | F.col("akey").isNotNull())
-    labels = connected_labels(edges, max_rounds, linked)
-    firsts = nodes.select(
-        F.col(ID).alias("label"),
-        F.col(SOURCE_COLUMN).alias("cluster_object_key"),
-        F.col(POSITION_COLUMN).alias("cluster_row_no"),
-    )
-    labelled = nodes.join(labels, ID, "left").withColumn("label", F.coalesce("label", ID))
-    return labelled.join(firsts, "label").select(
-        SOURCE_COLUMN, POSITION_COLUMN, "cluster_object_key", "cluster_row_no"
+    nodes = number_records(records).select(ID, SOURCE_COLUMN, POSITION_COLUMN, "ukey", "akey")
+    moved = first_linked(nodes, max_rounds).where(F.col("label") < F.col(ID))
+    place = F.struct(SOURCE_COLUMN, POSITION_COLUMN)
+    firsts = nodes.select(F.col(ID).alias("label"), place.alias("first"))
+    found = moved.join(firsts, "label").select(ID, "first")
+    first = F.coalesce("first", place)
+    return nodes.join(found, ID, "left").select(
+        SOURCE_COLUMN, POSITION_COLUMN,
+        first[SOURCE_COLUMN].alias("cluster_object_key"), first[POSITION_COLUMN].alias("cluster_row_no"),
     )

@@ -150,3 +150,17 @@ def test_clusters_settle_fast_on_long_chains(spark):
            for r in clusters.address_clusters(df, max_rounds=30).collect()}
     assert got == _brute_clusters(rows)
     assert set(got.values()) == {("k00000.csv", 1)}
+
+
+def test_records_whose_keys_agree_need_no_rounds(spark, monkeypatch):
+    links, settle = [], clusters.connected_labels
+
+    def count(edges, *args):
+        links.append(edges.count())
+        return settle(edges, *args)
+
+    monkeypatch.setattr(clusters, "connected_labels", count)
+    rows = [(f"{k}.csv", i, str(i + 1), f"{i} Long Road", "AB1 2CD") for k in "abc" for i in range(5)]
+    df = frame(spark, [record(k, r, uprn=u, address=a, postcode=p) for k, r, u, a, p in rows])
+    got = {(r.object_key, r.row_no): (r.cluster_object_key, r.cluster_row_no) for r in clusters.address_clusters(df).collect()}
+    assert got == _brute_clusters(rows) and links == [0]
