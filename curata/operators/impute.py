@@ -1,8 +1,9 @@
 """Imputing property type and floor area with Spark ML models trained on the clean records.
 
-Both models use the same feature pipeline, built from Spark ML stages that run on the
-executors: address words hashed into a fixed-width vector, one-hot codes of the categorical
-fields, and lenient numeric reads of rooms, energy score and (for the type model) floor area.
+Both models use the same features, built by Spark ML stages that run on the executors: address
+words hashed into a fixed-width vector, codes of the categorical fields (one-hot for the type model,
+their mean area for the area model), and lenient numeric reads of rooms, energy score and (for the
+type model) floor area.
 Training data is persisted once and the optimisers make distributed passes over it; nothing is
 collected to the driver.  Each fit holds out a random fifth of its labelled rows and reports the
 model's quality on them.
@@ -10,13 +11,14 @@ model's quality on them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,15 @@ def features(records: DataFrame) -> DataFrame:
     )
 
 
-def _feature_stages(numeric: list[str], categorical=CATEGORICAL, hashed_words: int = 1 << 10):
-    stages = [
+def _word_stages(hashed_words: int):
+    return [
         RegexTokenizer(inputCol="address_text", outputCol="words", pattern="[^\\p{L}]+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="word_vec", numFeatures=hashed_words),
     ]
+
+
+def _feature_stages(numeric: list[str], categorical=CATEGORICAL, hashed_words: int = 1 << 10):
+    stages = _word_stages(hashed_words)
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
     stages.append(
@@ -126,6 +132,20 @@ def predict_property_type(fitted: Fitted, records: DataFrame) -> DataFrame:
     return fitted.model.transform(rows).select(SOURCE_COLUMN, POSITION_COLUMN, "predicted_type")
 
 
+def _area_stages(categorical: Sequence[str]):
+    """Ten numbers per record, however many words and codes there are, as trees weigh every one of them
+    for every record: the address words' linear estimate of the area, each code's mean, and the rest."""
+    words = LinearRegression(featuresCol="word_vec", labelCol="label", predictionCol="words_area", regParam=1e-3, solver="normal")
+    codes = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    means = TargetEncoder(
+        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_mean" for c in categorical],
+        labelCol="label", targetType="continuous", smoothing=10.0, handleInvalid="keep",
+    )
+    numbers = ["rooms", "rooms_missing", "score", "score_missing"]
+    together = VectorAssembler(inputCols=["words_area", *[f"{c}_mean" for c in categorical], *numbers], outputCol="features")
+    return [*_word_stages(1 << 8), words, *codes, means, together]
+
+
 def fit_floor_area(records: DataFrame, seed: int = 7) -> Fitted:
     """Train gradient-boosted trees for the log floor area on records whose area reads as a
     finite number between 10 and 1000; quality is the median relative error on held-out rows."""
@@ -133,10 +153,15 @@ def fit_floor_area(records: DataFrame, seed: int = 7) -> Fitted:
     training = rows.filter(F.col("area_value").isNotNull()).withColumn("label", F.log("area_value"))
     train, held = training.randomSplit([1 - HOLDOUT, HOLDOUT], seed=seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _feature_stages(["rooms", "rooms_missing", "score", "score_missing"], (*CATEGORICAL, "type_code"), 1 << 8)
-    gbt = GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed)
-    model = Pipeline(stages=[*stages, gbt]).fit(train)
+    prepare = Pipeline(stages=_area_stages((*CATEGORICAL, "type_code"))).fit(train)
+    # The means keep their codes' description; without it, trees take them as the numbers they are.
+    plain = {"ml_attr": {"num_attrs": len(prepare.stages[-1].getInputCols())}}
+    ready = prepare.transform(train).select(F.col("features").alias("features", metadata=plain), "label").persist(StorageLevel.MEMORY_AND_DISK)
+    ready.count()
     train.unpersist()
+    trees = GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed).fit(ready)
+    ready.unpersist()
+    model = PipelineModel(stages=[*prepare.stages, trees])
     err = F.abs(F.exp("prediction") - F.col("area_value")) / F.col("area_value")
     scored = model.transform(held).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(err, 0.5, 10_000).alias("median")

@@ -127,6 +127,8 @@ def test_floor_area_model_quality(spark, small_dir):
     rows = tables.records(spark, small_dir)
     fitted = impute.fit_floor_area(rows)
     assert fitted.holdout_rows > 0 and fitted.holdout_quality <= 0.30
+    # Trees weigh each number of each record, so these must not grow with the words and codes.
+    assert fitted.model.stages[-1].numFeatures == 10
     predicted = impute.predict_floor_area(fitted, rows)
     missing = duckdb.sql(
         f"select count(*) from '{small_dir}/cert_rows.parquet' where total_floor_area is null "
