@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curata.operators.route import ROUTE
 from curata.schema import ROUTES, ROW_BYTES, TARGET_FILE_MB
 from curata.session import fresh_dir
-from curata.sinks.parquet import COMPRESSION, output_columns, to_files
+from curata.sinks.parquet import COMPRESSION, output_columns
 
 MB = 1024 * 1024
 
@@ -38,8 +38,10 @@ def written_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 
 def _write(df: DataFrame, files: int, path: str, mode: str = "overwrite") -> None:
+    # Only the rows to write are dealt out; merged partitions would each be read whole, with the
+    # columns and rows of every route.
     (
-        to_files(df, files).write.mode(mode)
+        df.repartition(files).write.mode(mode)
         .option("compression", COMPRESSION)
         .option("maxRecordsPerFile", 0)
         .parquet(path)
@@ -77,9 +79,9 @@ def write_adaptive(
             if rows:
                 trial = fresh_dir(spark, f"size-trial-{route}")
                 sample = part.sample(False, sample_fraction, seed=17)
-                _write(sample, 1, trial)
-                trial_bytes, _ = written_bytes(spark, trial)
                 trial_rows = sample.count()
+                _write(sample, _plan(trial_rows, row_bytes, target_mb), trial)
+                trial_bytes, _ = written_bytes(spark, trial)
                 if trial_rows:
                     row_bytes = trial_bytes / trial_rows
             path = f"{output_root.rstrip('/')}/{route}"

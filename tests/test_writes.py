@@ -226,6 +226,15 @@ def test_adaptive_sizing_measures_and_replans(spark, small_dir, tmp_path):
         write_adaptive(curated, str(tmp_path / "out"), target_mb=0.05)
 
 
+def test_size_trial_is_written_by_several_tasks(spark, small_dir, tmp_path, monkeypatch):
+    from curata.sinks import adaptive
+
+    monkeypatch.setattr(adaptive, "fresh_dir", lambda spark, label: f"{tmp_path}/{label}")
+    curated = jobs.clean_and_split_first_line(spark, small_dir)
+    adaptive.write_adaptive(curated, f"{tmp_path}/out", target_mb=0.05, sample_fraction=0.5)
+    assert all(len(glob.glob(f"{tmp_path}/size-trial-{route}/*.parquet")) > 1 for route in ("flats", "houses"))
+
+
 def test_scale_settings():
     from curata.session import scale_settings
 
