@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm import contamination, jobs, near_duplicates, packing, secrets, toxicity
-from curata.session import fresh_dir
+from curata.session import SMALL_BATCHES, fresh_dir, set_for_now
 from curata.tables import load
 
 
@@ -32,7 +32,8 @@ def _by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, how: str) ->
     tasks if they are few, and only otherwise shuffles the texts.
     """
     path = fresh_dir(spark, "keys")
-    keys.write.parquet(path)
+    with set_for_now(spark, SMALL_BATCHES):
+        keys.write.parquet(path)
     return rows.join(spark.read.parquet(path), ROW, how)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from curata.llm.components import components
 from curata.llm.words import SPACED, Words, mix, parts, sequence_hashes, split_words
-from curata.session import fresh_dir
+from curata.session import SMALL_BATCHES, fresh_dir, remove_own_dir, set_for_now
 
 SHINGLE_WORDS = 5
 #: Similarity from which documents are linked, as a fraction.
@@ -46,8 +46,11 @@ FILTER_BITS = 1 << 24
 SIGNATURE = tuple(f"bits_{k}" for k in range(8))
 
 _SETS = f"doc_id long, node long, n_shingles long, {', '.join(f'{c} long' for c in SIGNATURE)}, parts array<long>, block int, counts binary"
-_POSTED = "shingle long, node long, size long, place long, matches long"
-_SHARED = f"{_POSTED}, first long, previous long"
+#: What differs from one row to the next stands side by side, which compresses best.
+_POSTED = "node long, about long, shingle long"
+_SHARED = "shingle long, node long, size long, place long, matches long, first long, previous long"
+#: Bits of a posted shingle's ``about`` for the size of its set, and for the matches asked for.
+_SIZE_BITS, _MATCHES_BITS = 32, 3
 
 
 def _shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -102,7 +105,7 @@ def _write_sets(docs: DataFrame, path: str) -> None:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for part in parts(batches, "text"):
             found = [*_shingle_sets(split_words(part.column("text"), SPACED))]
-            counts += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
+            np.add.at(counts, _counter(np.concatenate(found)), 1)
             nodes = [_node(s) if len(s) else None for s in found]
             n = part.num_rows
             columns = [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(map(len, found), pa.int64())]
@@ -117,7 +120,8 @@ def _write_sets(docs: DataFrame, path: str) -> None:
 
     longs = [(c, pa.int64()) for c in ("doc_id", "node", "n_shingles", *SIGNATURE)]
     schema = pa.schema([*longs, ("parts", pa.list_(pa.int64())), ("block", pa.int32()), ("counts", pa.binary())])
-    docs.mapInArrow(sets, _SETS).write.parquet(path)
+    with set_for_now(docs.sparkSession, SMALL_BATCHES):
+        docs.mapInArrow(sets, _SETS).write.parquet(path)
 
 
 def _read_counts(counts: DataFrame) -> np.ndarray:
@@ -137,13 +141,14 @@ def _read_counts(counts: DataFrame) -> np.ndarray:
 
 
 def _post_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The shingles that each document looks for partners with, and their places in its order."""
+    """The shingles that each document looks for partners with; ``about`` holds their places in its
+    order, the matches asked for and the size of its set."""
     usual = max(1.0, float(counts.mean()))
     counts = counts.clip(max=2**32 - 1).astype(np.uint32)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, "text"):
-            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(3)]
             for shingles in _shingle_sets(split_words(part.column("text"), SPACED)):
                 if not (n := len(shingles)):
                     continue
@@ -156,9 +161,10 @@ def _post_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 matches = min(MOST_MATCHES, 1 + int(cost), n - least + 1)
                 posted = shingles[order[: least + matches - 1]]
                 k = len(posted)
-                for column, values in zip(columns, (posted.view(np.int64), np.full(k, _node(shingles)), np.full(k, n), np.arange(k), np.full(k, matches)), strict=True):
+                about = (((np.arange(k) << _MATCHES_BITS) + matches) << _SIZE_BITS) + n
+                for column, values in zip(columns, (np.full(k, _node(shingles)), about, posted.view(np.int64)), strict=True):
                     column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["shingle", "node", "size", "place", "matches"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["node", "about", "shingle"])
 
     return docs.mapInArrow(post, _POSTED)
 
@@ -182,7 +188,10 @@ def _find_shared(posted: DataFrame) -> DataFrame:
         # Of a group that goes on in the next batch, only its first and last row are kept.
         kept, done = np.zeros((0, 5), dtype=np.int64), np.zeros(0, dtype=bool)
         for batch in batches:
-            rows = np.concatenate([kept, np.column_stack([c.to_numpy() for c in batch.columns])])
+            node, about, shingle = (c.to_numpy() for c in batch.columns)
+            size, asked = about & ((1 << _SIZE_BITS) - 1), about >> _SIZE_BITS
+            rows = np.column_stack([shingle, node, size, asked >> _MATCHES_BITS, asked & ((1 << _MATCHES_BITS) - 1)])
+            rows = np.concatenate([kept, rows])
             done = np.concatenate([done, np.zeros(batch.num_rows, dtype=bool)])
             new = np.ones(len(rows), dtype=bool)
             new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
@@ -197,7 +206,7 @@ def _find_shared(posted: DataFrame) -> DataFrame:
             for other in (first[out], (out - 1).clip(min=0)):
                 fits = _may_link(*rows[out, 2:].T, *rows[other, 2:].T, np.minimum) & ~begins[out]
                 others.append(pa.array(rows[other, 1], mask=~fits))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in rows[out].T), *others], [*batch.schema.names, "first", "previous"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in rows[out].T), *others], ["shingle", "node", "size", "place", "matches", "first", "previous"])
             last = np.unique([first[-1], len(rows) - 1])
             kept, done = rows[last], (done | shared)[last]
 
@@ -209,12 +218,18 @@ def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The pairs of nodes a, b whose shingles are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, compared: list[DataFrame]) -> DataFrame:
+    """The pairs of nodes a, b whose shingles are similar enough.
+
+    Pairs in ``compared`` are left out, and those that are compared now are added to it: whole sets are
+    large, so no two of them meet twice.
+    """
     spark = docs.sparkSession
     # Signatures are short, so they go first; only what they can't tell apart is compared in full.
     ends = (distinct.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *SIGNATURE))) for x in "ab")
-    pairs = _stored(reduce(lambda p, e: p.join(e, e.columns[0]), ends, pairs).where(_may_be_similar("n_shingles")).select("a", "b"), "close-pairs")
+    pairs = reduce(lambda p, e: p.join(e, e.columns[0]), ends, pairs).where(_may_be_similar("n_shingles")).select("a", "b")
+    pairs = _stored(reduce(lambda p, c: p.join(c, ["a", "b"], "left_anti"), compared, pairs), "close-pairs")
+    compared.append(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = distinct.select("node", "doc_id").join(nodes, "node").withColumn("slot", _slot("doc_id"))
     # A filter of fixed size spares most other documents the work; the join below is exact.
@@ -237,11 +252,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, distinct: DataFrame) -> DataFram
             )
 
     path = fresh_dir(spark, "shingles")
-    docs.withColumn("slot", _slot("doc_id")).mapInArrow(read, "node long, shingles array<long>").write.parquet(path)
+    with set_for_now(spark, SMALL_BATCHES):
+        docs.withColumn("slot", _slot("doc_id")).mapInArrow(read, "node long, shingles array<long>").write.parquet(path)
     a, b = (spark.read.parquet(path).toDF(side, f"of_{side}") for side in "ab")
     both = pairs.join(b, "b").join(a, "a")
     shared, total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    return both.where(SIMILAR[1] * shared >= SIMILAR[0] * (total - shared)).select("a", "b").distinct()
+    links = _stored(both.where(SIMILAR[1] * shared >= SIMILAR[0] * (total - shared)).select("a", "b").distinct(), "similar-pairs")
+    remove_own_dir(spark, path)
+    return links
 
 
 def _may_be_similar(size: str) -> Column:
@@ -289,9 +307,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = _stored(distinct, "distinct-sets")
     counts = _read_counts(written.where("block is not null").select("block", "counts"))
 
-    shared = _stored(_find_shared(_post_prefixes(docs, counts)), "shared-shingles")
+    with set_for_now(spark, SMALL_BATCHES):
+        shared = _stored(_find_shared(_post_prefixes(docs, counts)), "shared-shingles")
     tries = reduce(DataFrame.union, (shared.where(f"{x} is not null").select(F.least("node", x).alias("a"), F.greatest("node", x).alias("b")) for x in ("first", "previous")))
-    links = _similar(tries.distinct(), docs, distinct).union(_small_links(distinct))
+    compared: list[DataFrame] = []
+    links = _similar(tries.distinct(), docs, distinct, compared).union(_small_links(distinct))
     links = _stored(links, "links")
     labels = components(links)
 
@@ -301,7 +321,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         apart = _stored(_still_apart(apart.drop("label", "main", "low"), labels), "apart")
         pairs = _stored(choose(apart, distinct), "pairs")
         if not pairs.isEmpty():
-            more = _stored(_similar(pairs, docs, distinct), "links")
+            more = _similar(pairs, docs, distinct, compared)
             labels = labels if more.isEmpty() else components(labels.toDF("a", "b").union(more))
     grouped = sets.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = _stored(grouped, "groups")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.llm.words import LETTERS_AND_DIGITS, parts, sequence_hashes, split_words, text_bytes
-from curata.session import fresh_dir
+from curata.session import SMALL_BATCHES, fresh_dir, set_for_now
 
 #: Labelled documents that a model learns from at most; a random choice by doc_id beyond that.
 MOST_EXAMPLES = 20_000
@@ -150,7 +150,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     sample = spark.read.parquet(path)
     lexicon = _learn_lexicon(sample)
     path = fresh_dir(spark, "examples")
-    text_features(sample, lexicon).coalesce(4).write.parquet(path)
+    with set_for_now(spark, SMALL_BATCHES):
+        text_features(sample, lexicon).coalesce(4).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
     apart = F.pmod(F.xxhash64("draw"), F.lit(CALIBRATE_EVERY)) == 0
     learn, check = rows.where(~apart), rows.where(apart)

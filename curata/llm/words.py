@@ -13,8 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text whose words are held at a time; a longer single text is still taken whole.
-BYTES_AT_ONCE = 1 << 20
+#: Bytes of text whose words are held at a time; a longer single text is still taken whole.  Hashing
+#: takes about a hundred times as much memory.
+BYTES_AT_ONCE = 1 << 18
 
 _ALL = np.arange(256)
 #: Everything but ASCII white space makes words.
