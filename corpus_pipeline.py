@@ -6,6 +6,7 @@ folder and read again, so a lost executor costs no more than the stage that runs
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +17,26 @@ from curata.tables import load
 
 #: The column with each row's own key; doc_ids may repeat or be missing.
 ROW = "_row"
+FILE, NUMBER = "_file", "_file_number"
 
 
 def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a key each, stored so that the keys stay the same."""
-    path = fresh_dir(spark, "keyed-rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    """The rows with a key each, which stays the same however often they are read.
+
+    Rows read from files are known by their file and their place in it, so no text is stored again.
+    Only other rows are stored with their keys.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:  # these rows have no place in a file
+        path = fresh_dir(spark, "keyed-rows")
+        docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+        return spark.read.parquet(path)
+    path = fresh_dir(spark, "files")
+    files = placed.select(FILE).distinct().coalesce(1)
+    files.withColumn(NUMBER, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = placed.join(F.broadcast(spark.read.parquet(path)), FILE)
+    return numbered.withColumn(ROW, F.shiftleft(NUMBER, 40) + F.col(ROW)).drop(FILE, NUMBER)
 
 
 def _by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

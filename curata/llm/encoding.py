@@ -6,11 +6,12 @@ import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
 #: Characters of text whose ids one encoder remembers before it starts afresh.
-REMEMBERED_CHARS = 12_000_000
+REMEMBERED_CHARS = 6_000_000
 
 #: Stands between pieces that are encoded together; pieces that hold it are encoded alone.
 MARK = "\x01"
@@ -29,7 +30,8 @@ class TextEncoder:
 
     Texts are cut before every single space that stands between two other characters.  Both
     byte-level and word-end vocabularies always start a new token there, so pieces can be encoded
-    apart, and the ids of frequent pieces are remembered.  Texts that may hold one of the
+    apart, and the ids of frequent pieces are remembered.  A new token also starts between a letter and
+    ASCII punctuation, so a word is encoded once for all marks that may follow it.  Texts that may hold one of the
     vocabulary's own tokens, such as an end mark, are encoded whole.
     """
 
@@ -43,6 +45,7 @@ class TextEncoder:
         self.signs = {max(re.findall(r"[\W\d_]+", t), key=len, default="") for t in own}
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes | None] = {}
+        self.tails: dict[str, bytes] = {}
         self.remembered = 0
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
 
@@ -65,19 +68,35 @@ class TextEncoder:
             ids.update((p, data[a:b]) for p, a, b in zip(group, starts, stops, strict=True))
         return ids
 
+    def _remember(self, pieces: list[str]) -> None:
+        """Encode pieces that are new; a word is encoded once, whatever punctuation follows it."""
+        stems = [p.rstrip(punctuation) for p in pieces]
+        stems = [s if s and s[-1].isalpha() else p for p, s in zip(pieces, stems, strict=True)]
+        new = set(stems).difference(self.known)
+        self.known.update(self._pieces(list(new)))
+        self.remembered += sum(map(len, new))
+        for piece, stem in zip(pieces, stems, strict=True):
+            if piece != stem:
+                tail = piece[len(stem) :]
+                if tail not in self.tails:
+                    self.tails[tail] = self._plain([tail])[0]
+                self.known[piece] = self.known[stem] + self.tails[tail]
+                self.remembered += len(piece)
+
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         if self.remembered > REMEMBERED_CHARS:
-            self.known, self.remembered = {}, 0
+            self.known, self.tails, self.remembered = {}, {}, 0
         known = self.known
         # A text that is encoded whole has no pieces to look up.
         split = [[""] if t is None or any(s in t for s in self.signs) else t.split(" ") for t in texts]
         new = list(set().union(*(p[1:] for p in split)).difference(known))
         # A piece that is empty or has white space at an end touches a longer run of white space.
         whole = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(self._pieces(whole))
-        self.remembered += sum(map(len, new))
+        self._remember(whole)
+        touching = set(new).difference(known)
+        known.update(dict.fromkeys(touching))
+        self.remembered += sum(map(len, touching))
         heads = self._plain([p[0] for p in split])
         out = []
         for text, pieces, head in zip(texts, split, heads, strict=True):
