@@ -31,7 +31,7 @@ ACROSS_OBJECTS = CurationSpec(scope="all")
 def update_outputs(batch: DataFrame, table: str, store: str, spec: CurationSpec = ACROSS_OBJECTS, buckets: int = DEFAULT_BUCKETS) -> None:
     """Take in records (``notice`` is null) and notices, and bring ``table`` up to date."""
     spark, store, key = batch.sparkSession, store.rstrip("/"), spec.dedup_key
-    batch = cut_lineage(batch)
+    # Each use reads only its columns from the source again, which is less than storing whole records.
     notices = batch.where("notice is not null").select("notice.*")
     records = batch.where("notice is null").drop("notice")
     notices.write.mode("append").parquet(f"{store}/notices")

@@ -6,13 +6,16 @@ import datetime
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from curata.operators.usage import in_use, times_in_use, totals_at
 from curata.plans.changes import output_rows, publish_with_changes, row_changes
 from curata.plans.curation import CurationSpec, clean_and_split
 from curata.schema import RAW_RECORD_SCHEMA
+from curata.session import cut_lineage
 from curata.sinks.merge import read_table
 from curata.sinks.published import read_published, read_routes
-from curata.streaming import start_dedup_with_withdrawals
+from curata.streaming import start_dedup_with_withdrawals, withdrawals
 from curata.streaming.withdrawals import NOTICE_SCHEMA
 from tests.records import frame, record
 
@@ -95,3 +98,12 @@ def test_streamed_outputs_follow_withdrawals_in_any_order(spark, scratch):
             assert stored.columns == want.columns
             assert sorted(map(repr, stored.collect())) == sorted(map(repr, want.collect()))
         assert {(r.object_key, r.uprn) for r in stored.collect()} == {("b", "1"), ("b", None), ("c", "3")}
+
+
+def test_a_micro_batch_stores_whole_records_only_as_candidates(spark, scratch, monkeypatch):
+    cut = []
+    monkeypatch.setattr(withdrawals, "cut_lineage", lambda df: cut.append(set(df.columns)) or cut_lineage(df))
+    batch = frame(spark, [_home("a", 1, "1"), _home("a", 2, "2")]).withColumn("notice", F.lit(None).cast(f"struct<{NOTICE_SCHEMA.replace(' ', ':').replace(',:', ',')}>"))
+    withdrawals.update_outputs(batch, "withdrawals_stored.outputs", f"{scratch}/store")
+    assert {r.uprn for r in read_table(spark, "withdrawals_stored.outputs").collect()} == {"1", "2"}
+    assert cut and not any("address" in columns for columns in cut)
