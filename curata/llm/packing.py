@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.llm.encoding import text_encoder
+from curata.llm.encoding import BYTES_TO_ENCODE, text_encoder
+from curata.llm.words import parts
 from curata.session import fresh_dir
 
-TEXTS_AT_ONCE = 128
 #: Parts in which the pieces of one length are numbered, so that a common length needs no single task.
 NUMBERING_PARTS = 64
 
@@ -94,16 +94,14 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_json)
-        for batch in batches:
+        for part in parts(batches, "text", BYTES_TO_ENCODE):
             rows = []
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                    ids = np.append(ids.astype("<u4"), np.uint32(end_id)).astype("<u4")
-                    for k, start in enumerate(range(0, len(ids), capacity)):
-                        piece = ids[start : start + capacity]
-                        rows.append((doc_id, k, start, len(piece), zlib.crc32(piece.tobytes())))
-            columns = zip(*rows, strict=True) if rows else [()] * 5
+            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                ids = np.append(ids.astype("<u4"), np.uint32(end_id)).astype("<u4")
+                for k, start in enumerate(range(0, len(ids), capacity)):
+                    piece = ids[start : start + capacity]
+                    rows.append((doc_id, k, start, len(piece), zlib.crc32(piece.tobytes())))
+            columns = zip(*rows, strict=True)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 

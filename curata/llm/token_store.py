@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.elias_fano import EliasFano, encode
-from curata.llm.encoding import text_encoder
+from curata.llm.encoding import BYTES_TO_ENCODE, text_encoder
+from curata.llm.words import parts
 
 #: A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 1 << 20
-#: Documents encoded at a time.
-TEXTS_AT_ONCE = 128
 
 _BLOCK = "shard long, block long, n_tokens long, first_id long, n_without_id long, width int, ids binary, ends binary, doc_ids binary"
 _DOCUMENT = "doc_id long, shard long, block long, place long, n_tokens long, ids binary"
@@ -53,16 +52,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
         end = np.array([end_id], dtype=width)
         doc_ids, ids, held, number = [], [], 0, 0
         pack = lambda: pa.RecordBatch.from_pylist([_block(shard, number, doc_ids, ids, width.itemsize)], _SCHEMA)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                doc_ids += part.column(0).to_pylist()
-                for x in encoder.encode(part.column(1).to_pylist()):
-                    ids += [x.astype(width, copy=False), end]
-                    held += len(x) + 1
-                if held >= BLOCK_TOKENS:
-                    yield pack()
-                    doc_ids, ids, held, number = [], [], 0, number + 1
+        for part in parts(batches, "text", BYTES_TO_ENCODE):
+            doc_ids += part.column(0).to_pylist()
+            for x in encoder.encode(part.column(1).to_pylist()):
+                ids += [x.astype(width, copy=False), end]
+                held += len(x) + 1
+            if held >= BLOCK_TOKENS:
+                yield pack()
+                doc_ids, ids, held, number = [], [], 0, number + 1
         if doc_ids:
             yield pack()
 

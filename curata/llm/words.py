@@ -117,14 +117,14 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total + np.uint64(length))
 
 
-def parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds about ``BYTES_AT_ONCE`` of one text column."""
+def parts(batches: Iterator[pa.RecordBatch], column: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each part holds about ``size`` bytes of one text column."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, places = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            stop = max(at + 1, int(np.searchsorted(places, places[at] + BYTES_AT_ONCE, side="right")) - 1)
+            stop = max(at + 1, int(np.searchsorted(places, places[at] + size, side="right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
