@@ -65,7 +65,7 @@ class TextEncoder:
         return [np.array(e.ids, dtype=self.width).tobytes() for e in encoded]
 
     def _words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of many pieces that each hold one word's bound, with the space before each."""
+        """The ids of many pieces, each with the space before it, told apart by the tokens at their bounds."""
         ids, size = {}, self.width.itemsize
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
         for group, data in zip(groups, self._plain([f" {' '.join(g)}" for g in groups]), strict=True):
